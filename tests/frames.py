@@ -35,6 +35,7 @@ def _norm(v):
 
 
 def _rows(df: pd.DataFrame, key):
+    key = key or list(df.columns)
     recs = [{c: _norm(v) for c, v in r.items()} for r in df.to_dict("records")]
     return sorted(recs, key=lambda r: tuple((r[k] is None, r[k]) for k in key))
 
