@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from brinescope import profiles as P
 from brinescope.operators.dedup import first_by_rank
@@ -90,12 +91,23 @@ def merge_readings(spark: SparkSession, batch: DataFrame, stations: DataFrame, t
     return cand
 
 
+def _reading_stream(spark: SparkSession, source: str, schema: StructType | None, files_per_batch: int) -> DataFrame:
+    """Raw reading files arriving under source (a folder or a glob of folders).
+
+    A file stream needs its schema up front; without one it is taken from the
+    files already present.
+    """
+    if schema is None:
+        schema = spark.read.parquet(source).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+
+
 def start_readings_ingest(spark: SparkSession, source_dir: str, stations: DataFrame, table_dir: str,
-                          checkpoint_dir: str, available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                          checkpoint_dir: str, available_now: bool = True, files_per_batch: int = 1,
+                          schema: StructType | None = None) -> StreamingQuery:
     """Stream reading files from source_dir into the cleaned readings table at table_dir."""
     configure(spark)
-    schema = spark.read.parquet(source_dir).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    stream = _reading_stream(spark, source_dir, schema, files_per_batch)
     staging_root = os.path.join(checkpoint_dir, "_staging")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -121,7 +133,8 @@ def _affected_days(new_bounds: DataFrame, old_bounds: DataFrame | None, batch_da
 
 
 def start_pier_labels(spark: SparkSession, source_dir: str, stations: DataFrame, readings_dir: str, labels_dir: str,
-                      checkpoint_dir: str, available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                      checkpoint_dir: str, available_now: bool = True, files_per_batch: int = 1,
+                      schema: StructType | None = None) -> StreamingQuery:
     """Stream reading files into the cleaned pier readings and keep hourly pier labels current.
 
     Per batch: upsert the readings; update each station's first and last hour;
@@ -130,8 +143,7 @@ def start_pier_labels(spark: SparkSession, source_dir: str, stations: DataFrame,
     overwrite those day partitions of the label table.
     """
     configure(spark)
-    schema = spark.read.parquet(source_dir).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    stream = _reading_stream(spark, source_dir, schema, files_per_batch)
     bounds_dir = os.path.join(labels_dir + "_bounds")
     staging_root = os.path.join(checkpoint_dir, "_staging")
 
