@@ -9,7 +9,8 @@ and random forests use pyspark.ml, one distributed fit per station.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -75,6 +76,19 @@ def _station_ids(df: DataFrame, keys: Sequence[str]) -> list[tuple]:
     return [tuple(r) for r in df.select(*keys).distinct().orderBy(*keys).collect()]
 
 
+# Stations fitted at the same time.  Each fit is a chain of small distributed
+# jobs; running several side by side keeps the cluster busy between them.
+CONCURRENT_FITS = 8
+
+
+def _for_each_station(stations: list[tuple], fit: Callable[[tuple], list]) -> list:
+    """Run fit(station) for every station, several at once; results in station order."""
+    if len(stations) <= 1:
+        return [fit(s) for s in stations]
+    with ThreadPoolExecutor(max_workers=min(CONCURRENT_FITS, len(stations))) as pool:
+        return list(pool.map(fit, stations))
+
+
 def _where_keys(df: DataFrame, keys: Sequence[str], values: tuple) -> DataFrame:
     cond = F.lit(True)
     for k, v in zip(keys, values):
@@ -104,25 +118,24 @@ def fit_classifier(df: DataFrame, keys: Sequence[str], features: Sequence[str],
     """
     keys = list(keys)
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
-    outputs = []
-    for station in _station_ids(df, keys):
+
+    def fit_one(station: tuple) -> list[DataFrame]:
         rows = _where_keys(df, keys, station)
         train = rows.where(F.col("split") == "train")
         test = rows.where(F.col("split") == "test")
         to_idx, from_idx = _label_index(train)
         if not to_idx:
-            continue
+            return []
         if len(to_idx) == 1:
             only = next(iter(to_idx))
-            outputs.append(test.select(*keys, "hour", LABEL, F.lit(only).cast("int").alias("prediction")))
-            continue
+            return [test.select(*keys, "hour", LABEL, F.lit(only).cast("int").alias("prediction"))]
         train = train.withColumn("_y", _map_col(F.col(LABEL), to_idx).cast("double"))
         if weighted:
             wts = class_weights(train, keys).select(*keys, LABEL, "weight")
             train = train.join(wts, [*keys, LABEL], "left")
         train_v = assembler.transform(train).persist()
         if kind == "logistic_regression":
-            n = train.count()
+            n = train_v.count()
             est = LogisticRegression(featuresCol="_features", labelCol="_y", maxIter=1000, regParam=1.0 / n,
                                      elasticNetParam=0.0, standardization=False, family="multinomial")
         elif kind == "random_forest":
@@ -135,7 +148,10 @@ def fit_classifier(df: DataFrame, keys: Sequence[str], features: Sequence[str],
         model = est.fit(train_v)
         train_v.unpersist()
         pred = model.transform(assembler.transform(test))
-        outputs.append(pred.select(*keys, "hour", LABEL, _map_col(F.col("prediction").cast("int"), from_idx).alias("prediction")))
+        return [pred.select(*keys, "hour", LABEL,
+                            _map_col(F.col("prediction").cast("int"), from_idx).alias("prediction"))]
+
+    outputs = [p for parts in _for_each_station(_station_ids(df, keys), fit_one) for p in parts]
     return _union_all(outputs, df.sparkSession, keys)
 
 
@@ -157,19 +173,21 @@ def forest_importance(df: DataFrame, keys: Sequence[str], features: Sequence[str
     spark = df.sparkSession
     filled = df.na.fill(0.0, list(features)).na.fill(0, list(features))
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
-    rows = []
-    for station in _station_ids(filled, keys):
+
+    def fit_one(station: tuple) -> list[tuple]:
         part = _where_keys(filled, keys, station).where(F.col(LABEL).isNotNull())
         to_idx, _ = _label_index(part)
         if len(to_idx) < 2:
-            continue
+            return []
         part = part.withColumn("_y", _map_col(F.col(LABEL), to_idx).cast("double"))
         vectors = assembler.transform(part).persist()
         model = RandomForestClassifier(featuresCol="_features", labelCol="_y", numTrees=trees, maxDepth=depth,
                                        seed=SEED).fit(vectors)
         vectors.unpersist()
         imp = model.featureImportances.toArray()
-        rows += [(*station, f, float(v)) for f, v in zip(features, imp)]
+        return [(*station, f, float(v)) for f, v in zip(features, imp)]
+
+    rows = [r for part in _for_each_station(_station_ids(filled, keys), fit_one) for r in part]
     schema = T.StructType([*[T.StructField(k, T.LongType()) for k in keys], T.StructField("feature", T.StringType()),
                            T.StructField("importance", T.DoubleType())])
     out = spark.createDataFrame(rows, schema)
