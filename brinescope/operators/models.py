@@ -280,15 +280,23 @@ def _hash_rank(*cols) -> Column:
     return F.xxhash64(F.lit(SEED), *cols)
 
 
+# Largest centre table (rows of station, k, start, cluster) joined to the points by
+# broadcast; a bigger one, from a very large station catalogue, is shuffle-joined.
+BROADCAST_CENTER_ROWS = 200_000
+
+
 def kmeans_runs(points: DataFrame, keys: Sequence[str], starts: dict[int, int], dim: int, max_iter: int = 50,
                 tol: float = 1e-10) -> DataFrame:
     """Lloyd's algorithm for every station, k and start at once.
 
     points holds (keys, hour, x array<double> of length dim).  starts maps k to
     the number of random starts.  Each iteration is one grouped aggregate of
-    coordinate sums per (station, k, start, cluster); the small centre table is
-    pulled back to the driver between iterations, which also keeps the plan
-    from growing.  Returns (keys, k, start, cluster, center, size, sse).
+    coordinate sums per (station, k, start, cluster), a single shuffle.  The
+    centre table (stations x slots rows, bounded by the station catalogue) is
+    pulled back to the driver between iterations: there the runs are packed
+    per station for the next join, empty clusters keep their centre and the
+    largest shift decides convergence, and the plan does not grow.
+    Returns (keys, k, start, cluster, center, size, sse).
     """
     keys = list(keys)
     spark = points.sparkSession
@@ -299,16 +307,59 @@ def kmeans_runs(points: DataFrame, keys: Sequence[str], starts: dict[int, int],
     w = Window.partitionBy(*keys).orderBy(_hash_rank(F.col("hour")), F.col("hour"))
     cand = points.withColumn("slot", F.row_number().over(w)).where(F.col("slot") <= len(slots))
     init = cand.join(F.broadcast(slot_df), "slot").select(*keys, "k", "start", "cluster", F.col("x").alias("center"))
-    centers = init.collect()
     schema = init.schema
+    centers = {_center_key(r, keys): list(r["center"]) for r in init.collect()}
     for _ in range(max_iter):
-        new = _lloyd_step(points, spark.createDataFrame(centers, schema), keys, dim)
-        rows = new.collect()
-        moved = _max_shift(centers, rows, keys)
-        centers, schema = rows, new.schema
-        if moved is not None and moved <= tol:
+        runs = _runs_frame(spark, centers, keys, points.schema)
+        moved_to = {}
+        for r in _lloyd_sums(points, runs, keys, dim).collect():
+            moved_to[_center_key(r, keys)] = [v / r["_n"] for v in r["_s"]]
+        shift = 0.0
+        for key, old in centers.items():
+            new = moved_to.get(key, old)  # an empty cluster keeps its previous centre
+            shift = max(shift, max(abs(a - b) for a, b in zip(old, new)))
+            centers[key] = new
+        if shift <= tol:
             break
-    return _assign_stats(points, spark.createDataFrame(centers, schema), keys)
+    final = spark.createDataFrame([(*key, c) for key, c in centers.items()], schema)
+    return _assign_stats(points, final, keys)
+
+
+def _center_key(row, keys) -> tuple:
+    return (*[row[k] for k in keys], row["k"], row["start"], row["cluster"])
+
+
+def _runs_frame(spark, centers: dict, keys, point_schema) -> DataFrame:
+    """One row per station: its runs, each (k, start, centres ordered by cluster)."""
+    per_station: dict[tuple, dict[tuple, dict[int, list]]] = {}
+    nk = len(keys)
+    for key, c in centers.items():
+        station, (k, start, cluster) = key[:nk], key[nk:]
+        per_station.setdefault(station, {}).setdefault((k, start), {})[cluster] = c
+    rows = [(*station, [(k, start, [cl[j] for j in sorted(cl)]) for (k, start), cl in sorted(runs.items())])
+            for station, runs in per_station.items()]
+    key_fields = [point_schema[k] for k in keys]
+    run = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("start", T.IntegerType()),
+                        T.StructField("centers", T.ArrayType(T.ArrayType(T.DoubleType())))])
+    schema = T.StructType([*key_fields, T.StructField("_runs", T.ArrayType(run))])
+    frame = spark.createDataFrame(rows, schema)
+    return F.broadcast(frame) if len(centers) <= BROADCAST_CENTER_ROWS else frame
+
+
+def _explode_runs(points: DataFrame, runs: DataFrame, keys) -> DataFrame:
+    joined = points.join(runs, keys, "inner")
+    pick = F.transform(F.col("_runs"), lambda r: F.struct(r["k"].alias("k"), r["start"].alias("start"),
+                                                           _nearest(F.col("x"), r["centers"]).alias("n")))
+    return joined.select(*keys, "hour", "x", F.explode(pick).alias("_a")).select(
+        *keys, "hour", "x", F.col("_a.k").alias("k"), F.col("_a.start").alias("start"),
+        F.col("_a.n.j").alias("cluster"), F.col("_a.n.d").alias("d"))
+
+
+def _lloyd_sums(points: DataFrame, runs: DataFrame, keys, dim: int) -> DataFrame:
+    """Point count and coordinate sums per (station, k, start, nearest cluster)."""
+    a = _explode_runs(points, runs, keys)
+    return a.groupBy(*keys, "k", "start", "cluster").agg(
+        F.count(F.lit(1)).alias("_n"), F.array(*[F.sum(F.col("x")[i]) for i in range(dim)]).alias("_s"))
 
 
 def _nearest(x: Column, centers: Column) -> Column:
@@ -325,43 +376,13 @@ def _by_run(centers: DataFrame, keys) -> DataFrame:
     """One row per station: array of runs, each with its centres ordered by cluster index."""
     per_run = (centers.groupBy(*keys, "k", "start")
                .agg(F.array_sort(F.collect_list(F.struct("cluster", "center"))).alias("_c"))
-               .select(*keys, F.struct("k", "start", F.transform("_c", lambda e: e["center"]).alias("centers"),
-                                       F.transform("_c", lambda e: e["center"]).alias("old")).alias("_run")))
+               .select(*keys, F.struct("k", "start", F.transform("_c", lambda e: e["center"]).alias("centers"))
+                       .alias("_run")))
     return per_run.groupBy(*keys).agg(F.collect_list("_run").alias("_runs"))
 
 
 def _assignments(points: DataFrame, centers: DataFrame, keys) -> DataFrame:
-    runs = _by_run(centers, keys)
-    joined = points.join(runs, keys, "inner")
-    pick = F.transform(F.col("_runs"), lambda r: F.struct(r["k"].alias("k"), r["start"].alias("start"),
-                                                           _nearest(F.col("x"), r["centers"]).alias("n")))
-    return joined.select(*keys, "hour", "x", F.explode(pick).alias("_a")).select(
-        *keys, "hour", "x", F.col("_a.k").alias("k"), F.col("_a.start").alias("start"),
-        F.col("_a.n.j").alias("cluster"), F.col("_a.n.d").alias("d"))
-
-
-def _lloyd_step(points: DataFrame, centers: DataFrame, keys, dim: int) -> DataFrame:
-    a = _assignments(points, centers, keys)
-    sums = a.groupBy(*keys, "k", "start", "cluster").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(F.col("x")[i]).alias(f"_s{i}") for i in range(dim)])
-    new = sums.select(*keys, "k", "start", "cluster",
-                      F.array(*[F.col(f"_s{i}") / F.col("_n") for i in range(dim)]).alias("center"))
-    # an empty cluster keeps its previous centre
-    return (centers.alias("o").join(new.alias("n"), [*keys, "k", "start", "cluster"], "left")
-            .select(*keys, "k", "start", "cluster", F.coalesce(F.col("n.center"), F.col("o.center")).alias("center")))
-
-
-def _max_shift(old_rows, new_rows, keys) -> float | None:
-    def key(r):
-        return tuple(r[k] for k in keys) + (r["k"], r["start"], r["cluster"])
-    old = {key(r): r["center"] for r in old_rows}
-    shift = 0.0
-    for r in new_rows:
-        o = old.get(key(r))
-        if o is None:
-            return None
-        shift = max(shift, max(abs(a - b) for a, b in zip(o, r["center"])))
-    return shift
+    return _explode_runs(points, _by_run(centers, keys), keys)
 
 
 def _assign_stats(points: DataFrame, centers: DataFrame, keys) -> DataFrame:
