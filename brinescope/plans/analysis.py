@@ -132,7 +132,8 @@ def driver_analysis(spark: SparkSession, data_dir: str, output_dir: str | None =
 # ---------------------------------------------------------------- pier feature queries
 
 def pier_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return buoys.hourly_with_profile(spark, data_dir, ("pier",)).select(*KEYS, "hour", *P.PIER_COLUMNS)
+    hours = buoys.hourly_with_profile(spark, data_dir, ("pier",), P.PIER_COLUMNS)
+    return hours.select(*KEYS, "hour", *P.PIER_COLUMNS)
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:

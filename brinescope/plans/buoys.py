@@ -23,31 +23,36 @@ RULES = {"pier": P.PIER_RULES, "upwelling": P.UPWELLING_RULES}
 
 # ---------------------------------------------------------------- frames
 
-def cleaned(spark: SparkSession, data_dir: str, profiles=("pier", "upwelling")) -> DataFrame:
+PROFILE_COLUMNS = {"pier": P.PIER_COLUMNS, "upwelling": P.UPWELLING_COLUMNS}
+
+
+def cleaned(spark: SparkSession, data_dir: str, profiles=("pier", "upwelling"), columns=P.READING_COLUMNS) -> DataFrame:
     """Cleaned readings with their profile (see sources.readings)."""
-    return clean_readings_frame(read_table(spark, data_dir, "readings"), stations_of(spark, data_dir), profiles)
+    return clean_readings_frame(read_table(spark, data_dir, "readings"), stations_of(spark, data_dir), profiles,
+                                columns)
 
 
-def hourly(clean: DataFrame) -> DataFrame:
-    """Gapless hourly means of the 16 measurements per station (profile carried along)."""
-    return resample_hourly(clean, KEYS, P.READING_COLUMNS)
+def hourly(clean: DataFrame, columns=P.READING_COLUMNS) -> DataFrame:
+    """Gapless hourly means of the measurements per station."""
+    return resample_hourly(clean, KEYS, [c for c in columns if c in clean.columns])
 
 
-def hourly_with_profile(spark: SparkSession, data_dir: str, profiles=("pier", "upwelling")) -> DataFrame:
-    hours = hourly(cleaned(spark, data_dir, profiles))
+def hourly_with_profile(spark: SparkSession, data_dir: str, profiles=("pier", "upwelling"),
+                        columns=P.READING_COLUMNS) -> DataFrame:
+    hours = hourly(cleaned(spark, data_dir, profiles, columns), columns)
     st = stations_of(spark, data_dir, *profiles).select("station_id", "profile")
     return hours.join(st, KEYS, "inner")
 
 
 def labelled_hours(spark: SparkSession, data_dir: str, profile: str) -> DataFrame:
-    """Hourly rows of one profile with safety_label."""
-    hours = hourly_with_profile(spark, data_dir, (profile,)).drop("profile")
+    """Hourly rows of one profile with its own measurement columns and safety_label."""
+    hours = hourly_with_profile(spark, data_dir, (profile,), PROFILE_COLUMNS[profile]).drop("profile")
     return classify(hours, RULES[profile])
 
 
 def pier_hours_with_tide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pier hourly table with the gauge's hourly tide mean and labels."""
-    hours = hourly_with_profile(spark, data_dir, ("pier",)).drop("profile")
+    hours = hourly_with_profile(spark, data_dir, ("pier",), P.PIER_COLUMNS).drop("profile")
     hours = hours.select(*KEYS, "hour", *P.PIER_COLUMNS)
     tide = hourly_tide(read_table(spark, data_dir, "tide_levels"))
     joined = join_tide_hourly(hours, stations_of(spark, data_dir, "pier"), tide)
@@ -89,7 +94,7 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trigger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    hours = hourly_with_profile(spark, data_dir, ("pier",))
+    hours = hourly_with_profile(spark, data_dir, ("pier",), P.PIER_COLUMNS)
     return trigger_counts(hours, P.PIER_RULES, KEYS)
 
 
@@ -220,8 +225,9 @@ def pier_station_run(spark: SparkSession, data_dir: str, output_dir: str | None
     from brinescope.plans.analysis import driver_reports
 
     out_dir = output_dir or new_output_dir(spark, "pier_station_run")
-    clean = persist_stage(spark, cleaned(spark, data_dir, ("pier",)), os.path.join(out_dir, "cleaned"), KEYS)
-    hours = persist_stage(spark, hourly(clean), os.path.join(out_dir, "hourly"), KEYS)
+    clean = persist_stage(spark, cleaned(spark, data_dir, ("pier",), P.PIER_COLUMNS), os.path.join(out_dir, "cleaned"),
+                          KEYS)
+    hours = persist_stage(spark, hourly(clean, P.PIER_COLUMNS), os.path.join(out_dir, "hourly"), KEYS)
     tide = hourly_tide(read_table(spark, data_dir, "tide_levels"))
     joined = join_tide_hourly(hours.select(*KEYS, "hour", *P.PIER_COLUMNS), stations_of(spark, data_dir, "pier"), tide)
     labelled = classify(joined.select(*KEYS, "hour", *P.PIER_COLUMNS, "tide_height"), P.PIER_RULES)

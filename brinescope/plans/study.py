@@ -113,7 +113,7 @@ def core_points(hours: DataFrame) -> DataFrame:
 
 
 def pier_core_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return core_points(buoys.hourly_with_profile(spark, data_dir, ("pier",)))
+    return core_points(buoys.hourly_with_profile(spark, data_dir, ("pier",), P.PIER_COLUMNS))
 
 
 def regimes_of(points: DataFrame, k: int = 4, starts: int = 20) -> tuple[DataFrame, DataFrame]:
@@ -156,7 +156,7 @@ def cluster_profile_of(assigned: DataFrame, hours: DataFrame, labels: DataFrame)
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    hours = buoys.hourly_with_profile(spark, data_dir, ("pier",))
+    hours = buoys.hourly_with_profile(spark, data_dir, ("pier",), P.PIER_COLUMNS)
     points = core_points(hours).persist()
     assigned, _ = regimes_of(points)
     labels = classify(hours, P.PIER_RULES)
@@ -261,7 +261,7 @@ def multi_site_study(spark: SparkSession, data_dir: str, output_dir: str | None
     write_table(C.top_predictor(corr, stations_of(spark, data_dir, "pier"), KEYS), os.path.join(out_dir, "top_predictor"))
     preds = all_predictions(spark, data_dir, os.path.join(out_dir, "predictions"))
     write_table(M.confusion(preds, KEYS), os.path.join(out_dir, "confusion_matrix"))
-    hours = buoys.hourly_with_profile(spark, data_dir, ("pier",))
+    hours = buoys.hourly_with_profile(spark, data_dir, ("pier",), P.PIER_COLUMNS)
     points = persist_stage(spark, core_points(hours), os.path.join(out_dir, "core_points"), KEYS)
     assigned, _ = regimes_of(points)
     assigned = persist_stage(spark, assigned, os.path.join(out_dir, "regimes"), KEYS)

@@ -192,7 +192,7 @@ def rain_report(filled: DataFrame) -> DataFrame:
 def rule_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pier alert-threshold counts and reef rain figures, one row per station and metric."""
     from brinescope.plans import buoys
-    pier = buoys.rule_exceedances_pier(buoys.hourly_with_profile(spark, data_dir, ("pier",)))
+    pier = buoys.rule_exceedances_pier(buoys.hourly_with_profile(spark, data_dir, ("pier",), P.PIER_COLUMNS))
     return pier.unionByName(rain_report(backup_weather_fill(spark, data_dir)))
 
 
