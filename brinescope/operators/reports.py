@@ -148,12 +148,17 @@ def class_histogram(long: DataFrame, keys: Sequence[str], bins: int = 30) -> Dat
     base = long.where(v.isNotNull())
     bounds = base.groupBy(*keys).agg(F.min(v).alias("_mn"), F.max(v).alias("_mx"), F.count(v).alias("_total"))
     bounds = bounds.select(
-        *keys, "_total",
+        *keys, "_total", (F.col("_mn") == F.col("_mx")).alias("_const"),
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("_lo"),
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
-    idx = F.floor((v - F.col("_lo")) / F.col("_w")).cast("int")
+    # bin k holds lo + k*w <= v < lo + (k+1)*w; the division may land one off at an edge
+    lo_, w_ = F.col("_lo"), F.col("_w")
+    k0 = F.floor((v - lo_) / w_).cast("int")
+    idx = F.when(lo_ + k0 * w_ > v, k0 - 1).when(lo_ + (k0 + 1) * w_ <= v, k0 + 1).otherwise(k0)
     idx = F.when(idx >= bins, bins - 1).when(idx < 0, 0).otherwise(idx)
+    # a constant group's value is the middle of its range: in exact arithmetic the start of bin bins // 2
+    idx = F.when(F.col("_const"), F.lit(bins // 2)).otherwise(idx)
     counts = base.join(bounds, keys, "inner").groupBy(*keys, idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = bounds.select(*keys, "_total", "_lo", "_w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     out = grid.join(counts, [*keys, "bin"], "left").withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("bigint"))
