@@ -1,4 +1,4 @@
-"""Driver analysis of labelled pier tables: correlations, rankings, class contrasts, features."""
+"""Analysis of what drives unsafe hours at pier stations: correlations, rankings, class contrasts, features."""
 
 from __future__ import annotations
 
