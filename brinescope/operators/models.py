@@ -293,9 +293,10 @@ def kmeans_runs(points: DataFrame, keys: Sequence[str], starts: dict[int, int],
     the number of random starts.  Each iteration is one grouped aggregate of
     coordinate sums per (station, k, start, cluster), a single shuffle.  The
     centre table (stations x slots rows, bounded by the station catalogue) is
-    pulled back to the driver between iterations: there the runs are packed
-    per station for the next join, empty clusters keep their centre and the
-    largest shift decides convergence, and the plan does not grow.
+    pulled back to the driver between iterations: there the runs still moving
+    are packed per station for the next join, empty clusters keep their
+    centre, and each run stops once its largest shift is within tol, so late
+    iterations only carry the slow runs.  The plan does not grow.
     Returns (keys, k, start, cluster, center, size, sse).
     """
     keys = list(keys)
@@ -309,18 +310,25 @@ def kmeans_runs(points: DataFrame, keys: Sequence[str], starts: dict[int, int],
     init = cand.join(F.broadcast(slot_df), "slot").select(*keys, "k", "start", "cluster", F.col("x").alias("center"))
     schema = init.schema
     centers = {_center_key(r, keys): list(r["center"]) for r in init.collect()}
+    nk = len(keys)
+    # a run (station, k, start) leaves the iteration once its own centres stop moving: the
+    # runs are independent, so a settled run keeps its centres whatever the others do
+    active = {key[:nk + 2] for key in centers}
     for _ in range(max_iter):
-        runs = _runs_frame(spark, centers, keys, points.schema)
+        if not active:
+            break
+        live = {key: c for key, c in centers.items() if key[:nk + 2] in active}
+        runs = _runs_frame(spark, live, keys, points.schema)
         moved_to = {}
         for r in _lloyd_sums(points, runs, keys, dim).collect():
             moved_to[_center_key(r, keys)] = [v / r["_n"] for v in r["_s"]]
-        shift = 0.0
-        for key, old in centers.items():
+        shift: dict[tuple, float] = {}
+        for key, old in live.items():
             new = moved_to.get(key, old)  # an empty cluster keeps its previous centre
-            shift = max(shift, max(abs(a - b) for a, b in zip(old, new)))
+            run = key[:nk + 2]
+            shift[run] = max(shift.get(run, 0.0), max(abs(a - b) for a, b in zip(old, new)))
             centers[key] = new
-        if shift <= tol:
-            break
+        active = {run for run, moved in shift.items() if moved > tol}
     final = spark.createDataFrame([(*key, c) for key, c in centers.items()], schema)
     return _assign_stats(points, final, keys)
 
