@@ -22,6 +22,10 @@ _MASK = (1 << 64) - 1
 IS_WORD = np.ones(256, dtype=bool)
 IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
 
+#: Bytes that belong to words made of letters only; every byte of a character beyond ASCII counts as a letter.
+IS_LETTER = np.zeros(256, dtype=bool)
+IS_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
+
 _KEYS = np.random.default_rng(20240607).integers(1, 1 << 63, size=256, dtype=np.uint64)
 _LOWER_KEYS = _KEYS.copy()
 _LOWER_KEYS[ord("A"):ord("Z") + 1] = _KEYS[ord("a"):ord("z") + 1]
@@ -85,9 +89,9 @@ def text_slices(column: pa.Array | pa.ChunkedArray, most: int = SLICE_BYTES) ->
         row = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray = IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and where each text's words begin among them."""
-    inside = IS_WORD[data]
+    inside = alphabet[data]
     first, last = inside.copy(), inside.copy()
     if len(data):
         first[1:] &= ~inside[:-1]
@@ -100,9 +104,9 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray = IS_WORD) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words, A-Z taken as a-z, and where each text's words begin among them."""
-    starts, ends, bounds = word_spans(data, offsets)
+    starts, ends, bounds = word_spans(data, offsets, alphabet)
     return span_hashes(prefix_sums(data, lower=True), starts, ends), bounds
 
 
