@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brinescope.llm.components import checkpointed
+from brinescope.session import new_output_dir
+from brinescope.sources.sinks import persist_stage
 
 _BLANK = " \t\n\x0b\f\r"
 _SYMBOLS = "#*$%&|<>"
 #: Different texts of one host that a line may stand in.
 LINE_LIMIT = 50
-#: Least share of a document's words that must be left without frequent lines.
+#: Least share of a document's characters that must be left without frequent lines.
 LEAST_LEFT = 0.5
 
 
@@ -36,56 +38,71 @@ def _repeat_words(words: Column) -> Column:
     windows = F.when(size >= 3, F.transform(F.sequence(F.lit(0), size - 3), lambda i: F.xxhash64(words[i], words[i + 1], words[i + 2])))
 
     def places(hashes: Column) -> Column:
-        ordered = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        return _with(ordered, lambda s: F.size(F.array_distinct(F.flatten(F.transform(
-            F.filter(s, lambda x, k: (x.h == F.get(s, k - 1).h) | (x.h == F.get(s, k + 1).h)),
-            lambda x: F.array(x.i, x.i + 1, x.i + 2))))))
+        # A window's place takes as many low bits as the text needs, its hash the rest, so plain numbers are sorted.
+        high = -F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(F.size(hashes))))
+        return _with(high, lambda m: _with(
+            F.sort_array(F.transform(hashes, lambda h, i: h.bitwiseAND(m).bitwiseOR(i.cast("long")))),
+            lambda s: F.size(F.array_distinct(F.flatten(F.transform(
+                F.filter(s, lambda x, k: (x.bitwiseXOR(F.get(s, k - 1)).bitwiseAND(m) == 0) | (
+                    x.bitwiseXOR(F.get(s, k + 1)).bitwiseAND(m) == 0)),
+                lambda x: _with(x.bitwiseAND(F.bitwise_not(m)), lambda i: F.array(i, i + 1, i + 2))))))))
 
     return F.coalesce(_with(windows, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), places(h))), F.lit(0))
 
 
+def _without(text: Column, characters: str) -> Column:
+    for c in characters:
+        text = F.replace(text, F.lit(c), F.lit(""))
+    return text
+
+
 def text_measures(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words) of every row of docs; a null text has no words."""
     text = F.coalesce("text", F.lit(""))
-    words = _with(_words(text), lambda w: F.struct(F.size(w).cast("long").alias("n"), _repeat_words(w).cast("long").alias("repeat")))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.trim(F.translate(line, _BLANK[1:], " " * 5)) != "")
+    words = _with(_words(text), lambda w: F.struct(
+        F.size(w).alias("n"), F.length(F.array_join(w, "")).alias("chars"), _repeat_words(w).alias("repeat")))
+    lines = F.filter(F.split(text, "\n"), lambda line: F.ltrim(line, F.lit(_BLANK)) != "")
     extra = _with(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
-    out = docs.select("doc_id", words.alias("w"), F.length(F.translate(text, _BLANK, "")).cast("long").alias("word_chars"),
-                      (F.length(text) - F.length(F.translate(text, _SYMBOLS, ""))).cast("long").alias("n_symbols"),
-                      extra.cast("long").alias("n_dup_lines"))
-    return out.select("doc_id", F.col("w.n").alias("n_words"), "word_chars", "n_symbols", "n_dup_lines", F.col("w.repeat").alias("n_repeat_words"))
+    out = docs.select("doc_id", words.alias("w"), extra.alias("lines"),
+                      (F.octet_length(text) - F.octet_length(_without(text, _SYMBOLS))).alias("symbols"))
+    measures = {"n_words": "w.n", "word_chars": "w.chars", "n_symbols": "symbols", "n_dup_lines": "lines", "n_repeat_words": "w.repeat"}
+    return out.select("doc_id", *[F.col(c).cast("long").alias(name) for name, c in measures.items()])
 
 
-def frequent_line_words(docs: DataFrame, host: str, limit: int) -> DataFrame:
-    """(doc_id, frequent_words): how many words of a document stand in lines that over `limit` texts of its host have.
+def frequent_line_chars(docs: DataFrame, host: str, limit: int) -> DataFrame:
+    """(doc_id, frequent_chars) of the documents with lines that over `limit` texts of their host have.
 
-    Lines are compared in lower case, with digits as 0 and white space as single spaces.  Copies of a whole text count once,
-    so a copied document does not make its own lines frequent.
+    Lines are compared by hash, in lower case and without white space around them; frequent_chars is their length.  Copies of
+    a whole text count once, so a copied document does not make its own lines frequent.
     """
     text = F.coalesce("text", F.lit(""))
-    plain = F.trim(F.regexp_replace(F.regexp_replace(F.lower("line"), "[0-9]", "0"), r"[\x20\x09-\x0D]+", " "))
-    lines = docs.select("doc_id", F.col(host).alias("host"), F.xxhash64(text).alias("copy"), F.explode(F.split(text, "\n")).alias("line"))
-    lines = lines.select("doc_id", "host", "copy", plain.alias("line")).where("line <> ''").select(
-        "doc_id", "copy", F.xxhash64("host", "line").alias("line"), (F.size(F.split("line", " "))).alias("words"))
-    own = checkpointed(lines.groupBy("doc_id", "copy", "line").agg(F.sum("words").alias("words")))
-    often = own.select("line", "copy").distinct().groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") > limit)
-    return own.join(often, "line").groupBy("doc_id", "copy").agg(F.sum("words").alias("frequent_words")).groupBy("doc_id").agg(
-        F.max("frequent_words").alias("frequent_words"))
+    lines = F.filter(F.transform(F.split(F.lower(text), "\n"), lambda x: F.trim(x, F.lit(_BLANK))), lambda x: x != "")
+    hashed = F.transform(lines, lambda x: F.struct(F.xxhash64(F.col(host), x).alias("line"), F.length(x).alias("chars")))
+    rows = checkpointed(docs.select("doc_id", F.xxhash64(text).alias("copy"), F.explode(hashed).alias("e")).select(
+        "doc_id", "copy", "e.*"))
+    texts = rows.groupBy("line", "copy").agg(F.lit(1).alias("one")).groupBy("line").agg(F.count("*").alias("n"))
+    spark = docs.sparkSession
+    # A written table has a known size, so the planner sends it to the tasks if it is small and shuffles otherwise.
+    often = persist_stage(spark, texts.where(F.col("n") > limit).select("line"), new_output_dir(spark, "frequent-lines"))
+    return rows.join(often, "line").groupBy("doc_id", "copy").agg(F.sum("chars").alias("chars")).groupBy("doc_id").agg(
+        F.max("chars").alias("frequent_chars"))
 
 
 def judge_quality(docs: DataFrame, host: str = "source", limit: int = LINE_LIMIT, least_left: float = LEAST_LEFT) -> DataFrame:
     """Measures and verdict for every row of docs (doc_id, text and the column named by `host`), from whole texts.
 
-    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept and frequent_words.  A
+    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept and frequent_chars.  A
     text fails the base rules with under 50 words, or when over half of its words stand in repeated three-word windows.  It
-    is also rejected when less than `least_left` of its words remain without the lines that over `limit` texts of its host
-    share.  A null text is empty and fails; a null host is a host of its own.  Rows that repeat a doc_id share the larger
-    count of frequent words, and a row without doc_id has none.
+    is also rejected when less than `least_left` of its characters remain without the lines that over `limit` texts of its
+    host share.  A null text is empty and fails; a null host is a host of its own.  Rows that repeat a doc_id share the larger
+    count of frequent characters, and a row without doc_id has none.
     """
     n, repeat = F.col("n_words"), F.col("n_repeat_words")
     measured = text_measures(docs).withColumn("base_failed", (n < 50) | (100 * repeat > 50 * n))
-    out = measured.join(frequent_line_words(docs, host, limit), "doc_id", "left").withColumn(
-        "frequent_words", F.coalesce("frequent_words", F.lit(0)).cast("long"))
-    left = n - F.col("frequent_words") >= least_left * n
+    out = measured.join(frequent_line_chars(docs, host, limit), "doc_id", "left").withColumn(
+        "frequent_chars", F.coalesce("frequent_chars", F.lit(0)).cast("long"))
+    # Frequent lines hold spaces between their words; a text has about one for each word.
+    whole = F.col("word_chars") + n
     return out.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                      (~F.col("base_failed") & left).alias("kept"), "frequent_words")
+                      (~F.col("base_failed") & (whole - F.col("frequent_chars") >= least_left * whole)).alias("kept"),
+                      "frequent_chars")
