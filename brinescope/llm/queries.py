@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brinescope.llm import decontamination, mixing, near_duplicates, personal_data, quality_rules, token_shards, toxicity, url_filter
+from brinescope.llm import (
+    decontamination,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality_rules,
+    repeated_passages,
+    token_shards,
+    toxicity,
+    url_filter,
+)
 from brinescope.llm.url_filter import UrlRule
 from brinescope.session import configure, new_output_dir
 
@@ -85,3 +95,11 @@ def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of each document and whether it passes the quality rules; a document's source is its host."""
     return quality_rules.judge_quality(_table(spark, data_dir, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document earlier documents hold already, and a digest of what remains."""
+    found = repeated_passages.remove_repeated_passages(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
