@@ -40,7 +40,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(31))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(_BASE, -1, 1 << 64)
     out = []
@@ -53,7 +53,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, for at least n positions."""
-    return _powers(max(SLICE_BYTES * 2, 1 << int(n).bit_length()))
+    return _powers(max(SLICE_BYTES, 1 << int(n).bit_length()))
 
 
 def prefix_sums(data: np.ndarray, lower: bool = False) -> np.ndarray:

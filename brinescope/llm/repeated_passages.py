@@ -29,7 +29,9 @@ from brinescope.llm.hashing import prefix_sums, span_hashes, text_slices
 LENGTH = 50
 SEED = 20
 #: Text of a block and of a range of hashes, in bytes.
-BLOCK_BYTES, RANGE_BYTES = 2 << 20, 16 << 20
+BLOCK_BYTES, RANGE_BYTES = 2 << 20, 4 << 20
+#: Text whose windows are hashed at a time; each byte takes about a hundred bytes of memory meanwhile.
+SLICE = 1 << 18
 #: Most blocks; beyond it, blocks grow.  Their bounds are sent to every task.
 MOST_BLOCKS = 1 << 16
 #: Contexts of one seed that a block sends; with more, it compares their windows instead.
@@ -62,7 +64,7 @@ class _Slice:
 
 
 def _slices(column: pa.ChunkedArray) -> Iterator[_Slice]:
-    for row, data, offsets in text_slices(column):
+    for row, data, offsets in text_slices(column, SLICE):
         n = len(data)
         starts = np.arange(max(0, n - LENGTH + 1))
         sums = prefix_sums(data)
@@ -244,7 +246,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         again = _lookup(range_of, hashes, _sent(range_of, hashes), _flags(known, 2)) & 1 > 0
         again |= _earlier_here(hashes, hashes, doc)
         sizes, spans, kept, used = [], [], [], 0
-        for (s, a, b), (_, data, offsets) in zip(block.parts, text_slices(table.column("text")), strict=True):
+        for (s, a, b), (_, data, offsets) in zip(block.parts, text_slices(table.column("text"), SLICE), strict=True):
             starts, _ = s.windows(block.mixed[a:b])
             single = starts[again[used:used + len(starts)]]
             used += len(starts)
