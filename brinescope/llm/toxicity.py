@@ -49,10 +49,11 @@ def _feature_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
 
 
 def _term_buckets(terms: Sequence[str]) -> np.ndarray:
+    """A row for each term: the buckets of the word and of its beginnings."""
     _, data, offsets = next(text_slices(pa.array(list(terms), pa.large_string())))
     if (np.diff(word_spans(data, offsets, IS_LETTER)[2]) != 1).any():
         raise ValueError("identity terms are single words of letters")
-    return _feature_buckets(data, offsets)[0].reshape(len(terms), -1)[:, 0].astype(np.int64)
+    return _feature_buckets(data, offsets)[0].reshape(len(terms), -1).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -103,25 +104,29 @@ def fit(buckets: Sequence[np.ndarray], labels: np.ndarray, identity_terms: Seque
     signal = np.where(seen >= 3, (toxic - seen * rate) ** 2 / np.maximum(seen * rate * (1 - rate), 1e-9), 0)
     chosen = np.argsort(-signal, kind="stable")[:features]
     chosen = chosen[signal[chosen] > CHANCE]
-    swaps = [(a, b) for terms in identity_terms for t in [_term_buckets(terms)] for a in t for b in t if a != b]
-    chosen = np.unique(np.concatenate([chosen, np.array([a for a, _ in swaps], dtype=np.int64)]))
+    width = 1 + len(BEGINNINGS)
+    groups = [_term_buckets(terms) for terms in identity_terms]
+    swaps = np.array([(a, b) for t in groups for a in t for b in t if a[0] != b[0]], dtype=np.int64).reshape(-1, 2, width)
+    chosen = np.unique(np.concatenate([chosen, swaps.ravel()]))
     column = np.full(len(weights), -1)
     column[chosen] = np.arange(len(chosen))
     use = column[flat] >= 0
     x, row, y = column[flat[use]], owner[use], labels.astype(float)
     k, w = len(chosen), np.zeros(len(chosen))
-    # Counterfactuals: a text with term a becomes one with term b, and its score moves by w[b] - w[a].
-    a, b = (column[np.array(s, dtype=np.int64)] for s in zip(*swaps, strict=True)) if swaps else (np.zeros(0, int),) * 2
-    pull = fairness * (1 + seen[chosen][a])
+    # Counterfactuals: a text with one term becomes one with another, and its score moves by the difference of all features
+    # of the two.  A short word is its own beginning and counts once.
+    terms = column[swaps]
+    part = np.array([-1, 1])[:, None] / (swaps[..., None] == swaps[..., None, :]).sum(axis=-1)
+    pull = fairness * (1 + seen[swaps[:, 0, 0]])
     # Steps are scaled by each weight's own curvature and damped, as words of one text move together.
-    stiff = ridge + np.bincount(a, pull, k) + np.bincount(b, pull, k)
+    stiff = ridge + np.bincount(terms.ravel(), np.repeat(pull, 2 * width) * 2 * width, k)
     mass = np.bincount(x, minlength=k) * rate * (1 - rate)
     momentum, lean = np.zeros(k), 0.0
     for _ in range(300):
         p = 1 / (1 + np.exp(-(bias + np.bincount(row, w[x], n))))
         gap = p - y
-        tilt = pull * (w[b] - w[a])
-        slope = np.bincount(x, gap[row], k) + ridge * w + np.bincount(b, tilt, k) - np.bincount(a, tilt, k)
+        tilt = pull * (w[terms] * part).sum(axis=(1, 2))
+        slope = np.bincount(x, gap[row], k) + ridge * w + np.bincount(terms.ravel(), (part * tilt[:, None, None]).ravel(), k)
         momentum = 0.8 * momentum - 0.15 * slope / (mass + stiff)
         lean = 0.8 * lean - 0.15 * gap.sum() / (n * rate * (1 - rate))
         w, bias = w + momentum, bias + lean
