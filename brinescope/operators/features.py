@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from brinescope import profiles as P
 from brinescope.functions.calendar import calendar_columns, cyclic_columns
-from brinescope.functions.stats import safe_div
+from brinescope.functions.stats import deviation, safe_div
 from brinescope.operators import windows as W
 
 KEYS = ("station_id",)
@@ -79,7 +79,7 @@ def station_moments(df: DataFrame, cols: Sequence[str], keys=KEYS, quartiles=())
     """Whole-series mean and sample std (and optional exact quartiles) per station."""
     aggs = []
     for c in cols:
-        aggs += [F.avg(c).alias(f"_mean_{c}"), F.stddev_samp(c).alias(f"_std_{c}")]
+        aggs += [F.avg(c).alias(f"_mean_{c}"), deviation(F.col(c)).alias(f"_std_{c}")]
     for c in quartiles:
         aggs += [F.percentile(F.col(c), [0.25, 0.75]).alias(f"_q_{c}")]
     return df.groupBy(*keys).agg(*aggs)

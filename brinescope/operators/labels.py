@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brinescope.profiles import CAUTION, DANGER, LABEL_NAMES, Rule
@@ -92,3 +92,17 @@ def explain(df: DataFrame, rules: Sequence[Rule], label_col: str = "safety_label
         .otherwise(text)
     )
     return df.withColumns({"reason_count": count.cast("int"), "explanation": explanation})
+
+
+def episodes_of(hours: DataFrame, key: str = "station_id") -> DataFrame:
+    """Longest runs of hours with a label above 0, each hour one after the last.
+
+    The hour's number less its rank is the same throughout a run, so runs are plain groups.
+    """
+    unsafe = hours.where(F.col("safety_label") > 0)
+    number = F.floor(F.unix_seconds("hour") / 3600)
+    run = number - F.row_number().over(Window.partitionBy(key).orderBy("hour"))
+    return unsafe.withColumn("_run", run).groupBy(key, "_run").agg(
+        F.min("hour").alias("start_hour"), F.max("hour").alias("end_hour"), F.count("*").alias("hours"),
+        F.count_if(F.col("safety_label") == 2).alias("danger_hours"), F.max("safety_label").alias("worst_label"),
+    ).drop("_run")

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brinescope.functions.stats import deviation
+
 LABEL = "safety_label"
 CLASSES = (0, 1, 2)
 SEED = 42
@@ -49,7 +51,7 @@ def standardize(df: DataFrame, keys: Sequence[str], features: Sequence[str], fit
     filled = df.na.fill(0.0, list(features))
     fit_rows = filled.where(fit_on) if fit_on is not None else filled
     stats = fit_rows.groupBy(*keys).agg(*[F.avg(c).alias(f"_m_{c}") for c in features],
-                                        *[F.stddev_pop(c).alias(f"_s_{c}") for c in features])
+                                        *[deviation(F.col(c), population=True).alias(f"_s_{c}") for c in features])
     out = filled.join(stats, keys, "left")
     scaled = {}
     for c in features:
@@ -280,13 +282,7 @@ def _hash_rank(*cols) -> Column:
     return F.xxhash64(F.lit(SEED), *cols)
 
 
-# Largest centre table (rows of station, k, start, cluster) joined to the points by
-# broadcast; a bigger one, from a very large station catalogue, is shuffle-joined.
-BROADCAST_CENTER_ROWS = 200_000
-
-
-def kmeans_runs(points: DataFrame, keys: Sequence[str], starts: dict[int, int], dim: int, max_iter: int = 50,
-                tol: float = 1e-10) -> DataFrame:
+def kmeans_runs(points: DataFrame, keys: Sequence[str], starts: dict[int, int], dim: int, tol: float = 1e-10) -> DataFrame:
     """Lloyd's algorithm for every station, k and start at once.
 
     points holds (keys, hour, x array<double> of length dim).  starts maps k to
@@ -314,9 +310,7 @@ def kmeans_runs(points: DataFrame, keys: Sequence[str], starts: dict[int, int],
     # a run (station, k, start) leaves the iteration once its own centres stop moving: the
     # runs are independent, so a settled run keeps its centres whatever the others do
     active = {key[:nk + 2] for key in centers}
-    for _ in range(max_iter):
-        if not active:
-            break
+    while active:
         live = {key: c for key, c in centers.items() if key[:nk + 2] in active}
         runs = _runs_frame(spark, live, keys, points.schema)
         moved_to = {}
@@ -350,8 +344,7 @@ def _runs_frame(spark, centers: dict, keys, point_schema) -> DataFrame:
     run = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("start", T.IntegerType()),
                         T.StructField("centers", T.ArrayType(T.ArrayType(T.DoubleType())))])
     schema = T.StructType([*key_fields, T.StructField("_runs", T.ArrayType(run))])
-    frame = spark.createDataFrame(rows, schema)
-    return F.broadcast(frame) if len(centers) <= BROADCAST_CENTER_ROWS else frame
+    return spark.createDataFrame(rows, schema)
 
 
 def _explode_runs(points: DataFrame, runs: DataFrame, keys) -> DataFrame:

@@ -1,74 +1,48 @@
-"""Exact quantiles that scale: an approximate sketch brackets each order statistic.
+"""Exact quantiles by counting, for groups of any size.
 
-A plain exact percentile keeps every value of a group in one buffer, which a busy
-station cannot afford.  Here a first aggregate computes, per group, the count and
-approximate quantiles just below and above each target; a second aggregate counts
-the values under the lower bracket and collects only the values inside the
-bracket, a tiny fraction of the group.  The wanted order statistics are then read
-from the sorted bracket, which gives the exact linearly interpolated quantile.
-Small groups skip the sketch and collect their values directly.
+Equal values are counted first, so ties cost one row.  Each group's range is cut into
+buckets; a running count over buckets tells which of them hold the wanted ranks, and a
+running count inside those few buckets finds the values.  No group is collected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SKETCH_ACCURACY = 1_000_000
-# Bracket half-width in units of the sketch's rank error; the bracket is
-# guaranteed to hold the order statistics once a group has
-# 2 * SKETCH_ACCURACY / (BRACKET_MARGIN - 1) values, which SMALL_GROUP exceeds.
-BRACKET_MARGIN = 11
-SMALL_GROUP = 200_000
+BUCKETS = 1_000
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    names: Sequence[str], small_group: int = SMALL_GROUP) -> DataFrame:
+                    names: Sequence[str]) -> DataFrame:
     """Per group: linear-interpolation quantiles of the non-NULL values (numpy 'linear')."""
-    v = F.col(value)
-    base = df.where(v.isNotNull()).select(*keys, v.alias("_v"))
-    v = F.col("_v")
-    width = BRACKET_MARGIN / SKETCH_ACCURACY
-    lo_p = [max(0.0, p - width) for p in probs]
-    hi_p = [min(1.0, p + width) for p in probs]
-    sketch = base.groupBy(*keys).agg(
-        F.count(v).alias("_n"),
-        F.percentile_approx(v, lo_p + hi_p, SKETCH_ACCURACY).alias("_b"),
-    )
-    small = F.col("_n") <= small_group
-    k = len(probs)
-    bounds = sketch.select(
-        *keys, "_n",
-        *[F.when(small, F.lit(float("-inf"))).otherwise(F.col("_b")[i]).alias(f"_lo{i}") for i in range(k)],
-        *[F.when(small, F.lit(float("inf"))).otherwise(F.col("_b")[k + i]).alias(f"_hi{i}") for i in range(k)],
-    )
-    joined = base.join(bounds, list(keys), "inner")
-    small = F.col("_n") <= small_group
-    aggs = [F.first("_n").alias("_n"), F.collect_list(F.when(small, v)).alias("_all")]
-    for i in range(k):
-        inside = (v >= F.col(f"_lo{i}")) & (v <= F.col(f"_hi{i}"))
-        aggs.append(F.count_if(v < F.col(f"_lo{i}")).alias(f"_below{i}"))
-        aggs.append(F.collect_list(F.when(~small & inside, v)).alias(f"_win{i}"))
-    collected = joined.groupBy(*keys).agg(*aggs)
-
-    n = F.col("_n")
+    keys = list(keys)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v")).agg(F.count("*").alias("_c"))
+    whole = counts.groupBy(*keys).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.sum("_c").alias("_n"))
+    # A constant group has no width and lies in bucket 0.
+    share = F.try_divide(F.col("_v") - F.col("_lo"), F.col("_hi") - F.col("_lo"))
+    placed = counts.join(whole, keys).withColumn("_b", F.floor(F.coalesce(share, F.lit(0.0)) * BUCKETS))
+
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = placed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_in"), F.first("_n").alias("_size"))
+    buckets = buckets.withColumn("_before", F.coalesce(F.sum("_in").over(before), F.lit(0)))
+    low = [F.floor((F.col("_size") - 1) * F.lit(float(p))) for p in probs]
+    ranks = [r for k in low for r in (k, F.least(k + 1, F.col("_size") - 1))]
+    wanted = F.lit(False)
+    for r in ranks:
+        wanted |= (r >= F.col("_before")) & (r < F.col("_before") + F.col("_in"))
+
+    inside = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    near = placed.join(buckets.where(wanted).select(*keys, "_b", "_size", "_before"), [*keys, "_b"])
+    near = near.withColumn("_end", F.col("_before") + F.sum("_c").over(inside))
+    at = [F.max(F.when((r < F.col("_end")) & (r >= F.col("_end") - F.col("_c")), F.col("_v"))).alias(f"_r{i}")
+          for i, r in enumerate(ranks)]
+    found = near.groupBy(*keys).agg(F.first("_size").alias("_size"), *at)
     outs = []
     for i, (p, name) in enumerate(zip(probs, names)):
-        window = F.array_sort(F.when(n <= small_group, F.col("_all")).otherwise(F.col(f"_win{i}")))
-        below = F.col(f"_below{i}")
-        h = (n - 1).cast("double") * F.lit(float(p))
-        lo_rank = F.floor(h)
-        hi_rank = F.least(lo_rank + 1, n - 1)
-        frac = h - lo_rank
-
-        def at(rank):
-            pos = rank - below
-            ok = (pos >= 0) & (pos < F.size(window))
-            return F.when(ok, F.element_at(window, (pos + 1).cast("int"))).otherwise(
-                F.raise_error(F.lit("quantile bracket missed an order statistic")).cast("double"))
-
-        lo_v, hi_v = at(lo_rank), at(hi_rank)
-        outs.append((lo_v + frac * (hi_v - lo_v)).alias(name))
-    return collected.select(*keys, *outs)
+        h = (F.col("_size") - 1) * F.lit(float(p))
+        lo_v, hi_v = F.col(f"_r{2 * i}"), F.col(f"_r{2 * i + 1}")
+        outs.append((lo_v + (h - F.floor(h)) * (hi_v - lo_v)).alias(name))
+    return found.select(*keys, *outs)

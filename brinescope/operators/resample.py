@@ -7,10 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A station whose first and last sample lie further apart than this is almost
-# certainly carrying a bad timestamp; filling the grid would create decades of rows.
-DEFAULT_MAX_SPAN_HOURS = 24 * 366 * 25
-
 _AGGS = {
     "mean": F.avg,
     "max": F.max,
@@ -23,22 +19,23 @@ def hour_of(t: Column) -> Column:
     return F.date_trunc("hour", t)
 
 
-def hour_grid(bounds: DataFrame, keys: Sequence[str], lo: str, hi: str, out: str = "hour",
-              max_span_hours: int = DEFAULT_MAX_SPAN_HOURS) -> DataFrame:
-    """Every hour from lo to hi (both hour starts) per key row."""
-    span = (F.unix_seconds(F.col(hi)) - F.unix_seconds(F.col(lo))) / 3600
-    checked_lo = F.when(span <= max_span_hours, F.col(lo)).otherwise(
-        F.raise_error(F.concat(F.lit("hourly grid span too long for "), F.to_json(F.struct(*keys))))
-    )
-    return bounds.where(F.col(lo) <= F.col(hi)).select(
-        *keys,
-        F.explode(F.sequence(checked_lo.cast("timestamp"), F.col(hi), F.expr("INTERVAL 1 HOUR"))).alias(out),
-    )
+def hour_grid(bounds: DataFrame, keys: Sequence[str], lo: str, hi: str, out: str = "hour") -> DataFrame:
+    """Every hour from lo to hi (both hour starts) per key row.
+
+    Days are listed first and then the hours of each day, so that no array
+    grows with more than the number of days.
+    """
+    day = F.explode(F.sequence(F.date_trunc("day", lo), F.col(hi), F.expr("INTERVAL 1 DAY"))).alias("_day")
+    days = bounds.where(F.col(lo) <= F.col(hi)).select(*keys, lo, hi, day)
+    hour = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_h")
+    hours = days.select(*keys, lo, hi, "_day", hour).withColumn(
+        out, F.timestamp_seconds(F.unix_seconds("_day") + 3600 * F.col("_h")))
+    return hours.where(F.col(out).between(F.col(lo), F.col(hi))).select(*keys, out)
 
 
 def resample_hourly(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str], time_col: str = "time",
                     rules: Mapping[str, str | None] | None = None, out: str = "hour",
-                    fill_grid: bool = True, max_span_hours: int = DEFAULT_MAX_SPAN_HOURS) -> DataFrame:
+                    fill_grid: bool = True) -> DataFrame:
     """Aggregate each value column per key and hour, over non-NULL values.
 
     rules maps a column to "mean" (default), "max", "min" or "sum"; None drops
@@ -55,7 +52,7 @@ def resample_hourly(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str
     hourly = df.withColumn(out, hour_of(F.col(time_col))).groupBy(*keys, out).agg(*aggs)
     if fill_grid:
         bounds = hourly.groupBy(*keys).agg(F.min(out).alias("_lo"), F.max(out).alias("_hi"))
-        grid = hour_grid(bounds, keys, "_lo", "_hi", out, max_span_hours)
+        grid = hour_grid(bounds, keys, "_lo", "_hi", out)
         hourly = grid.join(hourly, [*keys, out], "left")
     sums = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in cols if rules.get(c) == "sum"}
     if sums:

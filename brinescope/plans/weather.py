@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from brinescope import profiles as P
 from brinescope.functions.calendar import calendar_columns
 from brinescope.functions.cleaning import clip_keep_null, clipped
-from brinescope.functions.stats import safe_div
+from brinescope.functions.stats import deviation, safe_div
 from brinescope.operators import features as FE
 from brinescope.operators import reports as R
 from brinescope.operators import windows as W
-from brinescope.operators.labels import classify
+from brinescope.operators.labels import classify, episodes_of
 from brinescope.operators.recurrences import exp_smooth as exp_smooth_op
 from brinescope.operators.recurrences import peak_envelope
 from brinescope.operators.resample import resample_hourly
@@ -283,7 +283,7 @@ def clean_generic_of(merged: DataFrame, z: float = 4.0) -> tuple[DataFrame, Data
     cols = [c for c in GENERIC_NUMERIC if c in merged.columns]
     first = W.interpolate(merged, cols, KEYS, "hour")
     stats = first.groupBy(*KEYS).agg(*[F.avg(c).alias(f"_m_{c}") for c in cols],
-                                     *[F.stddev_samp(c).alias(f"_s_{c}") for c in cols])
+                                     *[deviation(F.col(c)).alias(f"_s_{c}") for c in cols])
     flagged = first.join(stats, KEYS, "left")
     masked = {}
     for c in cols:
@@ -319,6 +319,19 @@ def label_generic_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return generic_labelled_of(clean_generic_of(merged)[0]).select(*KEYS, "hour", "safety_label")
 
 
+def hazard_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's runs of consecutive unsafe hours, with length and worst class: an incident list over all profiles."""
+    from brinescope.plans import study
+
+    columns = [*KEYS, "hour", "safety_label"]
+    hours = None
+    for labels in (study.buoys.label_pier_hours, study.buoys.label_upwelling_hours, study.array_station_run,
+                   label_reef_hours, label_generic_hours):
+        part = labels(spark, data_dir).select(*columns)
+        hours = part if hours is None else hours.unionByName(part)
+    return episodes_of(hours)
+
+
 def weather_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     merged, _ = merged_of(spark, data_dir)
     cleaned = clean_generic_of(merged)[0]
