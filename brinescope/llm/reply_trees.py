@@ -76,7 +76,7 @@ def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
     for k, jump in enumerate(jumps):
         # Every distance is one sum of powers of two, so no message is reached twice.
         further = paths.join(jump, ["tree", "node"]).select("tree", "leaf", F.col("above").alias("node"), (F.col("up") + 2 ** k).alias("up"))
-        paths = paths.union(further)
+        paths = checkpointed(paths.union(further))  # else each round would double the plan
     return paths
 
 
@@ -91,7 +91,7 @@ def format_reply_trees(messages: DataFrame, branches: int | None = None, learn:
                        F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
     rows = messages.where("tree is not null and node is not null").groupBy("tree", "node").agg(F.min(content).alias("m"))
     rows = rows.select("tree", "node", "m.*")
-    paths = checkpointed(root_to_leaf_paths(rows.select("tree", "node", "parent")))
+    paths = root_to_leaf_paths(rows.select("tree", "node", "parent"))
     scored = paths.join(rows.select("tree", "node", "score"), ["tree", "node"]).groupBy("tree", "leaf").agg(F.sum("score").alias("score"))
     order = Window.partitionBy("tree").orderBy(F.desc("score"), "leaf")
     ranked = scored.select("tree", "leaf", F.row_number().over(order).alias("rank"))
