@@ -1,21 +1,20 @@
 """Streaming upserts of cleaned readings and of hourly pier labels.
 
-Reading files arrive in a landing folder in any order, late rows and repeated
-files included.  Each micro-batch is merged into tables partitioned by
-(station_id, day): only the partitions a batch touches are read, merged and
-rewritten (dynamic partition overwrite), so the cost of a batch follows its
-own size, not the table's.  The merge keeps, per (station_id, time), the row
-with the smallest (source_file, line_no), so arrival order, repeats and a
-replayed batch after a restart all give the same table.  Progress is kept in
-the stream's checkpoint folder; a restarted query resumes from it.
+Reading files arrive in a landing folder in any order, late rows and repeated files included.  Each micro-batch writes a
+folder of its own (batch=N, split by month) and never changes what other batches have written.  Readers merge: per
+(station_id, time) the row with the smallest (source_file, line_no) counts, and per (station_id, hour) the label of the
+latest batch.  So the cost of a batch follows the batch and the months that it touches.  A batch that is stopped half-way
+is replayed into the same folder after the restart, and no other row can be lost.  Progress is kept in the stream's
+checkpoint folder.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -23,163 +22,109 @@ from pyspark.sql.types import StructType
 from brinescope import profiles as P
 from brinescope.operators.dedup import first_by_rank
 from brinescope.operators.labels import classify
-from brinescope.operators.resample import hour_of
+from brinescope.operators.resample import hour_grid, hour_of
 from brinescope.session import configure
 from brinescope.sources.readings import clean_values, tag_profile
+from brinescope.sources.sinks import write_table
 
 RANK = ["source_file", "line_no"]
-PART = ["station_id", "day"]
+FOLDERS = "batch long, month int"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+def _month(time: Column) -> Column:
+    return F.year(time) * 100 + F.month(time)
 
 
-def _overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, staging: str) -> None:
-    """Replace the partitions present in df; other partitions stay as they are.
-
-    df is first written to a staging folder, so the table is never read and
-    overwritten by the same job.
-    """
-    df.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PART).parquet(path))
+def _write_batch(df: DataFrame, time: str, table: str, batch_id: int) -> None:
+    write_table(df.withColumn("month", _month(F.col(time))), os.path.join(table, f"batch={batch_id}"), ["month"])
 
 
 @dataclass
 class ReadingsTable:
-    """The cleaned readings table kept by the ingest stream."""
+    """The cleaned readings kept by a stream."""
 
     path: str
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        if not _exists(spark, self.path):
-            raise FileNotFoundError(self.path)
-        return spark.read.parquet(self.path).select("station_id", "time", *P.READING_COLUMNS)
+    def versions(self, spark: SparkSession, months: Sequence[int] = ()) -> DataFrame:
+        """Every batch's rows, of the given months or of all."""
+        values = ", ".join(f"{c} double" for c in P.READING_COLUMNS)
+        reader = spark.read.schema(f"station_id long, time timestamp, {values}, source_file string, line_no long, {FOLDERS}")
+        if not months:
+            return reader.parquet(self.path)
+        return reader.option("basePath", self.path).parquet(*[f"{self.path}/batch=*/month={m}" for m in months])
+
+    def read(self, spark: SparkSession, months: Sequence[int] = ()) -> DataFrame:
+        return first_by_rank(self.versions(spark, months), ["station_id", "time"], P.READING_COLUMNS, RANK)
 
 
 @dataclass
 class LabelTable:
-    """The hourly label table kept by the label stream."""
+    """The hourly labels kept by a stream."""
 
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).select("station_id", "hour", "safety_label")
+        """Every hour between a station's first and last reading; an hour without readings breaks no rule and is SAFE."""
+        versions = spark.read.schema(f"station_id long, hour timestamp, safety_label int, {FOLDERS}").parquet(self.path)
+        latest = versions.groupBy("station_id", "hour").agg(F.max_by("safety_label", "batch").alias("safety_label"))
+        bounds = latest.groupBy("station_id").agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
+        hours = hour_grid(bounds, ["station_id"], "lo", "hi")
+        return hours.join(latest, ["station_id", "hour"], "left").na.fill(0, ["safety_label"])
 
 
-def merge_readings(spark: SparkSession, batch: DataFrame, stations: DataFrame, table: str, staging: str,
-                   profiles=("pier", "upwelling")) -> DataFrame:
-    """Upsert one batch of raw readings into the cleaned table; returns the batch's candidate rows."""
+def add_readings(batch: DataFrame, batch_id: int, stations: DataFrame, table: ReadingsTable,
+                 profiles: Sequence[str] = ("pier", "upwelling")) -> None:
+    """Clean one batch of raw readings and write it as the table's folder of that batch."""
     tagged = tag_profile(batch, stations, profiles)
-    carried = ["profile", *P.READING_COLUMNS, *P.READING_QC]
-    cand = first_by_rank(tagged, ["station_id", "time"], [*carried, *RANK], RANK)
-    cand = clean_values(cand).select("station_id", "time", "profile", *P.READING_COLUMNS, *RANK)
-    cand = cand.withColumn("day", F.to_date("time"))
-    if _exists(spark, table):
-        touched = cand.select(*PART).distinct()
-        current = spark.read.parquet(table).join(touched, PART, "left_semi")
-        cand_all = current.select(*cand.columns).unionByName(cand)
-    else:
-        cand_all = cand
-    merged = first_by_rank(cand_all, ["station_id", "time"], ["profile", *P.READING_COLUMNS, *RANK, "day"], RANK)
-    _overwrite_partitions(spark, merged, table, staging)
-    return cand
-
-
-def _reading_stream(spark: SparkSession, source: str, schema: StructType | None, files_per_batch: int) -> DataFrame:
-    """Raw reading files arriving under source (a folder or a glob of folders).
-
-    A file stream needs its schema up front; without one it is taken from the
-    files already present.
+    first = first_by_rank(tagged, ["station_id", "time"], ["profile", *P.READING_COLUMNS, *P.READING_QC, *RANK], RANK)
+    _write_batch(clean_values(first).select("station_id", "time", *P.READING_COLUMNS, *RANK), "time", table.path, batch_id)
+
+
+def revise_labels(spark: SparkSession, batch_id: int, readings: ReadingsTable, labels: LabelTable) -> None:
+    """Label the hours that a batch of readings touches anew, from all readings of these hours."""
+    touched = readings.versions(spark).where(F.col("batch") == batch_id)
+    # At most one number for each month of the batch's time span.
+    months = [r.month for r in touched.select("month").distinct().collect()]
+    if not months:
+        return
+    hours = touched.select("station_id", hour_of(F.col("time")).alias("hour")).distinct()
+    rows = readings.read(spark, months).withColumn("hour", hour_of(F.col("time"))).join(hours, ["station_id", "hour"], "left_semi")
+    hourly = rows.groupBy("station_id", "hour").agg(*[F.avg(c).alias(c) for c in P.PIER_COLUMNS])
+    _write_batch(classify(hourly, P.PIER_RULES).select("station_id", "hour", "safety_label"), "hour", labels.path, batch_id)
+
+
+def _start(spark: SparkSession, source: str, schema: StructType | None, files_per_batch: int, checkpoint_dir: str,
+           available_now: bool, step: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Run step on every batch of reading files under source, a folder or a glob of folders.
+
+    Without a schema, that of the files already present is taken.
     """
-    if schema is None:
-        schema = spark.read.parquet(source).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    configure(spark)
+    schema = schema or spark.read.parquet(source).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def start_readings_ingest(spark: SparkSession, source_dir: str, stations: DataFrame, table_dir: str,
                           checkpoint_dir: str, available_now: bool = True, files_per_batch: int = 1,
                           schema: StructType | None = None) -> StreamingQuery:
     """Stream reading files from source_dir into the cleaned readings table at table_dir."""
-    configure(spark)
-    stream = _reading_stream(spark, source_dir, schema, files_per_batch)
-    staging_root = os.path.join(checkpoint_dir, "_staging")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_readings(spark, batch, stations, table_dir, os.path.join(staging_root, f"readings-{batch_id}"))
-
-    writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
+        add_readings(batch, batch_id, stations, ReadingsTable(table_dir))
 
-def _affected_days(new_bounds: DataFrame, old_bounds: DataFrame | None, batch_days: DataFrame) -> DataFrame:
-    """Days whose label rows change: the batch's days and every day the hour range grew over."""
-    if old_bounds is None:
-        grown = new_bounds.select("station_id", F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"))).alias("day"))
-    else:
-        j = new_bounds.alias("n").join(old_bounds.alias("o"), "station_id", "left")
-        lo_old, hi_old = F.col("o.lo"), F.col("o.hi")
-        low = F.when(lo_old.isNull(), F.sequence(F.to_date("n.lo"), F.to_date("n.hi"))).otherwise(
-            F.sequence(F.to_date("n.lo"), F.to_date(lo_old)))
-        high = F.when(hi_old.isNull(), F.array().cast("array<date>")).otherwise(F.sequence(F.to_date(hi_old), F.to_date("n.hi")))
-        grown = j.select("station_id", F.explode(F.array_union(low, high)).alias("day"))
-    return grown.unionByName(batch_days).distinct()
+    return _start(spark, source_dir, schema, files_per_batch, checkpoint_dir, available_now, upsert)
 
 
 def start_pier_labels(spark: SparkSession, source_dir: str, stations: DataFrame, readings_dir: str, labels_dir: str,
                       checkpoint_dir: str, available_now: bool = True, files_per_batch: int = 1,
                       schema: StructType | None = None) -> StreamingQuery:
-    """Stream reading files into the cleaned pier readings and keep hourly pier labels current.
-
-    Per batch: upsert the readings; update each station's first and last hour;
-    then recompute the labels of every affected day from the cleaned table
-    (hourly means, empty hours included within the station's range) and
-    overwrite those day partitions of the label table.
-    """
-    configure(spark)
-    stream = _reading_stream(spark, source_dir, schema, files_per_batch)
-    bounds_dir = os.path.join(labels_dir + "_bounds")
-    staging_root = os.path.join(checkpoint_dir, "_staging")
+    """Stream reading files into the cleaned pier readings and keep hourly pier labels current."""
+    readings, labels = ReadingsTable(readings_dir), LabelTable(labels_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        stage = os.path.join(staging_root, str(batch_id))
-        cand = merge_readings(spark, batch, stations, readings_dir, os.path.join(stage, "readings"), ("pier",))
-        batch_bounds = cand.groupBy("station_id").agg(F.min(hour_of(F.col("time"))).alias("lo"),
-                                                      F.max(hour_of(F.col("time"))).alias("hi"))
-        old = spark.read.parquet(bounds_dir) if _exists(spark, bounds_dir) else None
-        if old is not None:
-            both = old.unionByName(batch_bounds)
-            new_bounds = both.groupBy("station_id").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-        else:
-            new_bounds = batch_bounds
-        new_path = os.path.join(stage, "bounds")
-        new_bounds.write.mode("overwrite").parquet(new_path)
-        new_bounds = spark.read.parquet(new_path)
-        days = _affected_days(new_bounds, old, cand.select(*PART).distinct())
-        days_path = os.path.join(stage, "days")
-        days.write.mode("overwrite").parquet(days_path)
-        days = spark.read.parquet(days_path)
-        rows = spark.read.parquet(readings_dir).join(days, PART, "left_semi")
-        hourly = rows.groupBy("station_id", hour_of(F.col("time")).alias("hour")).agg(
-            *[F.avg(c).alias(c) for c in P.PIER_COLUMNS])
-        grid = (days.join(new_bounds, "station_id")
-                .select("station_id", "day", "lo", "hi",
-                        F.explode(F.sequence(F.to_timestamp("day"), F.to_timestamp("day") + F.expr("INTERVAL 23 HOURS"),
-                                             F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-                .where((F.col("hour") >= F.col("lo")) & (F.col("hour") <= F.col("hi")))
-                .select("station_id", "day", "hour"))
-        labelled = classify(grid.join(hourly, ["station_id", "hour"], "left"), P.PIER_RULES)
-        _overwrite_partitions(spark, labelled.select("station_id", "day", "hour", "safety_label"), labels_dir,
-                              os.path.join(stage, "labels"))
-        # the bounds table is replaced last: a batch replayed after a failure recomputes the same days
-        new_bounds.write.mode("overwrite").parquet(bounds_dir)
-
-    writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+        add_readings(batch, batch_id, stations, readings, ("pier",))
+        revise_labels(batch.sparkSession, batch_id, readings, labels)
+
+    return _start(spark, source_dir, schema, files_per_batch, checkpoint_dir, available_now, upsert)
