@@ -202,23 +202,31 @@ def array_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 ARRAY_OUT = [*P.ARRAY_COLUMNS, "tide_height"]
 
 
-def array_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Range-masked array samples -> hourly grid -> hourly tide -> array hazard labels."""
-    wide = array_wide(spark, data_dir)
-    masked = wide.withColumns({c: in_range(F.col(c), *b) for c, b in P.ARRAY_RANGES.items()})
-    hours = resample_hourly(masked, KEYS, P.ARRAY_COLUMNS)
+def array_masked(wide: DataFrame) -> DataFrame:
+    """Array samples without values outside the valid ranges."""
+    return wide.withColumns({c: in_range(F.col(c), *b) for c, b in P.ARRAY_RANGES.items()})
+
+
+def array_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gapless hourly means of the range-masked array samples."""
+    return resample_hourly(array_masked(array_wide(spark, data_dir)), KEYS, P.ARRAY_COLUMNS)
+
+
+def array_labelled(spark: SparkSession, data_dir: str, hours: DataFrame) -> DataFrame:
+    """Array hours with the gauge's hourly tide and hazard labels."""
     tide = hourly_tide(read_table(spark, data_dir, "tide_levels"))
     joined = join_tide_hourly(hours, stations_of(spark, data_dir, "array"), tide)
     return classify(joined.select(*KEYS, "hour", *ARRAY_OUT), P.ARRAY_RULES)
 
 
 def array_station_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The whole array job; writes stages and reports, returns the labelled hourly table."""
+    """The whole array job; writes samples, hourly and labelled tables and reports, returns the labelled hourly table."""
     out_dir = output_dir or new_output_dir(spark, "array_station_run")
-    labelled = persist_stage(spark, array_rows(spark, data_dir), os.path.join(out_dir, "labelled"), KEYS)
-    wide = array_wide(spark, data_dir)
+    samples = persist_stage(spark, array_masked(array_wide(spark, data_dir)), os.path.join(out_dir, "samples"), KEYS)
+    hours = persist_stage(spark, resample_hourly(samples, KEYS, P.ARRAY_COLUMNS), os.path.join(out_dir, "hourly"), KEYS)
+    labelled = persist_stage(spark, array_labelled(spark, data_dir, hours), os.path.join(out_dir, "labelled"), KEYS)
     reports = {
-        "summary_stats": R.summary_stats(wide, KEYS, P.ARRAY_COLUMNS),
+        "summary_stats": R.summary_stats(samples, KEYS, P.ARRAY_COLUMNS),
         "label_distribution": R.label_distribution(labelled, KEYS),
         "trigger_summary": trigger_counts(labelled, P.ARRAY_RULES, KEYS),
         "correlation_matrix": C.correlation_matrix(labelled, KEYS, [*ARRAY_OUT, LABEL]),
@@ -227,7 +235,7 @@ def array_station_run(spark: SparkSession, data_dir: str, output_dir: str | None
     }
     for name, df in reports.items():
         write_table(df, os.path.join(out_dir, name))
-    return read_back(spark, os.path.join(out_dir, "labelled"), labelled)
+    return labelled
 
 
 # ---------------------------------------------------------------- all profiles
@@ -235,7 +243,7 @@ def array_station_run(spark: SparkSession, data_dir: str, output_dir: str | None
 def all_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     pier = buoys.labelled_hours(spark, data_dir, "pier").select(*KEYS, "hour", LABEL)
     up = buoys.labelled_hours(spark, data_dir, "upwelling").select(*KEYS, "hour", LABEL)
-    arr = array_rows(spark, data_dir).select(*KEYS, "hour", LABEL)
+    arr = classify(array_hours(spark, data_dir), P.ARRAY_RULES).select(*KEYS, "hour", LABEL)
     return pier.unionByName(up).unionByName(arr)
 
 

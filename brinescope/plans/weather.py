@@ -230,45 +230,54 @@ GENERIC_MERGED = [*P.GENERIC_WATER_COLUMNS, *[c for c in WEATHER_HOURLY if c !=
                   *[c for c in P.EXTERNAL_WEATHER_COLUMNS if c != "humidity"], "tide_height"]
 
 
-def merged_of(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Hourly water, station weather and weather-service hours full-joined, then the tide.
-
-    Returns the merged table and the intermediate tables whose row counts form
-    the merge report.
-    """
+def merged_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Hourly water, station weather and weather-service hours full-joined, and the row counts after each join."""
     stations = stations_of(spark, data_dir, "generic")
     water = S.generic_water_samples(read_table(spark, data_dir, "water_samples"), stations)
     hw = resample_hourly(water, KEYS, P.GENERIC_WATER_COLUMNS)
-    wh = S.hourly_weather(parsed_weather(spark, data_dir))
     link = stations.select("station_id", F.col("weather_station").cast("bigint").alias("weather_station")).where(
         F.col("weather_station").isNotNull())
-    station_weather = wh.join(link, "weather_station").drop("weather_station").withColumnRenamed("humidity", "_hum_station")
+    wanted = parsed_weather(spark, data_dir).join(link.select("weather_station").distinct(), "weather_station", "left_semi")
+    station_weather = S.hourly_weather(wanted).join(link, "weather_station").drop("weather_station").withColumnRenamed(
+        "humidity", "_hum_station")
     external = S.external_hourly(read_table(spark, data_dir, "external_weather"), stations).withColumnRenamed(
         "humidity", "_hum_external")
-    step1 = hw.join(station_weather, [*KEYS, "hour"], "full")
-    step2 = step1.join(external, [*KEYS, "hour"], "full")
+    joined = hw.join(station_weather, [*KEYS, "hour"], "full").join(external, [*KEYS, "hour"], "full")
     versions = F.array_compact(F.array("_hum_station", "_hum_external"))
     humidity = F.try_divide(F.aggregate(versions, F.lit(0.0), lambda a, x: a + x), F.size(versions))
-    reconciled = step2.withColumn("humidity", F.when(F.size(versions) > 0, humidity)).drop("_hum_station", "_hum_external")
-    tide = hourly_tide(read_table(spark, data_dir, "tide_levels"))
-    merged = join_tide_hourly(reconciled, stations, tide).select(*KEYS, "hour", *GENERIC_MERGED)
-    return merged, {"water": hw, "with_station_weather": step1, "with_external_weather": step2, "with_tide": merged}
+    merged = joined.withColumn("humidity", F.when(F.size(versions) > 0, humidity)).drop("_hum_station", "_hum_external")
+    return merged, merge_counts(stations, [hw, station_weather, external])
+
 
+def merged_of(spark: SparkSession, data_dir: str, levels: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The merged hourly table with the tide, and its merge report; levels defaults to the stored tide levels."""
+    merged, counts = merged_weather(spark, data_dir)
+    tide = hourly_tide(read_table(spark, data_dir, "tide_levels") if levels is None else levels)
+    joined = join_tide_hourly(merged, stations_of(spark, data_dir, "generic"), tide)
+    return joined.select(*KEYS, "hour", *GENERIC_MERGED), counts
 
-def merge_report(stages: dict[str, DataFrame]) -> DataFrame:
-    """Row count of the base table and after each join."""
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(i).alias("step"), F.lit(n).alias("stage"), "rows")
-             for i, (n, df) in enumerate(stages.items())]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+def merge_counts(stations: DataFrame, sources: list[DataFrame]) -> DataFrame:
+    """Per station the rows of the hourly water table and after each join; a station without data has zeros.
+
+    A full join on (station, hour) has a row for each hour that any of its sides knows, so the hours are counted and no
+    join is run.  The tide has one row for each gauge and hour and is left-joined, which adds none.
+    """
+    hours = None
+    for step, source in enumerate(sources):
+        part = source.select(*KEYS, "hour", F.lit(step).alias("step"))
+        hours = part if hours is None else hours.unionByName(part)
+    known = hours.groupBy(*KEYS, "hour").agg(F.min("step").alias("step"))
+    names = ["water_quality_records", "after_weather_station", "after_weather_external"]
+    counts = known.groupBy(*KEYS).agg(*[F.count_if(F.col("step") <= k).alias(n) for k, n in enumerate(names)])
+    full = stations.select(*KEYS).join(counts, KEYS, "left").na.fill(0, names)
+    return full.withColumn("after_tide", F.col("after_weather_external"))
 
 
 def merge_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    merged, stages = merged_of(spark, data_dir)
+    merged, counts = merged_of(spark, data_dir)
     out_dir = output_dir or new_output_dir(spark, "merge_sources")
-    write_table(merge_report(stages), os.path.join(out_dir, "merge_report"))
+    write_table(counts, os.path.join(out_dir, "merge_report"))
     return merged
 
 
@@ -276,26 +285,30 @@ GENERIC_NUMERIC = GENERIC_MERGED
 
 
 def clean_generic_of(merged: DataFrame, z: float = 4.0) -> tuple[DataFrame, DataFrame]:
-    """Interpolate, null and re-fill values beyond z sample deviations, clip, add calendar columns.
+    """Interpolate gaps, then repair and clip; returns the cleaned table and the count of clipped cells."""
+    return repaired_of(W.interpolate(merged, [c for c in GENERIC_NUMERIC if c in merged.columns], KEYS, "hour"), KEYS, z)
+
 
-    Returns the cleaned table and the per-column count of clipped cells.
+def repaired_of(first: DataFrame, keys: list[str], z: float = 4.0) -> tuple[DataFrame, DataFrame]:
+    """Null and re-fill values beyond z sample deviations of their series, clip, add calendar columns.
+
+    keys name a series.  Returns the cleaned table and the per-column count of clipped cells.
     """
-    cols = [c for c in GENERIC_NUMERIC if c in merged.columns]
-    first = W.interpolate(merged, cols, KEYS, "hour")
-    stats = first.groupBy(*KEYS).agg(*[F.avg(c).alias(f"_m_{c}") for c in cols],
+    cols = [c for c in GENERIC_NUMERIC if c in first.columns]
+    stats = first.groupBy(*keys).agg(*[F.avg(c).alias(f"_m_{c}") for c in cols],
                                      *[deviation(F.col(c)).alias(f"_s_{c}") for c in cols])
-    flagged = first.join(stats, KEYS, "left")
+    flagged = first.join(stats, keys, "left")
     masked = {}
     for c in cols:
         s = F.col(f"_s_{c}")
         out = F.coalesce((s > 0) & (F.abs(F.col(c) - F.col(f"_m_{c}")) / s > z), F.lit(False))
         masked[c] = F.when(out, F.lit(None).cast("double")).otherwise(F.col(c))
     flagged = flagged.withColumns(masked).drop(*[f"_m_{c}" for c in cols], *[f"_s_{c}" for c in cols])
-    second = W.interpolate(flagged, cols, KEYS, "hour")
+    second = W.interpolate(flagged, cols, keys, "hour")
     bounds = {c: b for c, b in P.GENERIC_CLIP_BOUNDS.items() if c in cols}
-    counts = second.groupBy(*KEYS).agg(*[F.count_if(clipped(F.col(c), *b)).alias(c) for c, b in bounds.items()])
+    counts = second.groupBy(*keys).agg(*[F.count_if(clipped(F.col(c), *b)).alias(c) for c, b in bounds.items()])
     stack = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("bigint").alias("clipped")) for c in bounds]))
-    clip_report = counts.select(*KEYS, stack.alias("_r")).select(*KEYS, "_r.*")
+    clip_report = counts.select(*keys, stack.alias("_r")).select(*keys, "_r.*")
     clipped_df = second.withColumns({c: clip_keep_null(F.col(c), *b) for c, b in bounds.items()})
     cal = calendar_columns(F.col("hour"), ("hour_of_day", "day_of_week", "month", "day_of_year", "is_weekend", "is_wet_season"))
     return clipped_df.withColumns(cal), clip_report
@@ -325,10 +338,8 @@ def hazard_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     columns = [*KEYS, "hour", "safety_label"]
     hours = None
-    for labels in (study.buoys.label_pier_hours, study.buoys.label_upwelling_hours, study.array_station_run,
-                   label_reef_hours, label_generic_hours):
-        part = labels(spark, data_dir).select(*columns)
-        hours = part if hours is None else hours.unionByName(part)
+    for part in (study.all_labels(spark, data_dir), label_reef_hours(spark, data_dir), label_generic_hours(spark, data_dir)):
+        hours = part.select(*columns) if hours is None else hours.unionByName(part.select(*columns))
     return episodes_of(hours)
 
 
@@ -351,9 +362,9 @@ def generic_station_run(spark: SparkSession, data_dir: str, output_dir: str | No
     """The whole generic job; writes each stage and the analysis, returns the labelled feature table."""
     from brinescope.plans.analysis import driver_reports
     out_dir = output_dir or new_output_dir(spark, "generic_station_run")
-    merged, stages = merged_of(spark, data_dir)
+    merged, counts = merged_of(spark, data_dir)
     merged = persist_stage(spark, merged, os.path.join(out_dir, "merged"), KEYS)
-    write_table(merge_report(stages), os.path.join(out_dir, "reports", "merge_report"))
+    write_table(counts, os.path.join(out_dir, "reports", "merge_report"))
     cleaned, clip_report = clean_generic_of(merged)
     cleaned = persist_stage(spark, cleaned, os.path.join(out_dir, "cleaned"), KEYS)
     write_table(clip_report, os.path.join(out_dir, "reports", "clipped_cells"))

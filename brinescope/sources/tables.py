@@ -11,6 +11,9 @@ from brinescope.session import configure
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies; a data_dir that ends in `prefix*` names a table set whose names begin with the prefix."""
+    if data_dir.endswith("*"):
+        return f"{data_dir[:-1]}{name}.parquet"
     return os.path.join(data_dir, f"{name}.parquet")
 
 
