@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,15 @@ from brinescope.operators.labels import classify, explain, trigger_counts
 from brinescope.operators.resample import resample_hourly
 from brinescope.session import new_output_dir
 from brinescope.sources.readings import clean_readings_frame
+from brinescope.sources.samples import parse_water_samples
+from brinescope.sources.sensor_files import (
+    FLAG_NAMES,
+    MEASUREMENT_NAMES,
+    READING_TYPES,
+    SONDE_NAMES,
+    SONDE_TYPES,
+    read_sensor_files,
+)
 from brinescope.sources.sinks import persist_stage, read_back, write_table
 from brinescope.sources.tables import read_table, stations_of
 from brinescope.sources.tides import hourly_tide, join_tide_hourly
@@ -71,6 +81,16 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return persist_stage(spark, out, path, partition_by=KEYS)
 
 
+def load_sensor_files(spark: SparkSession, reading_paths: Sequence[str], sonde_paths: Sequence[str], stations: DataFrame,
+                      output_dir: str | None = None) -> DataFrame:
+    """Load yearly CSV files into a cleaned readings table and a water sonde table; returns the readings."""
+    out_dir = output_dir or new_output_dir(spark, "sensor_files")
+    sondes = read_sensor_files(spark, sonde_paths, SONDE_TYPES, SONDE_NAMES)
+    write_table(parse_water_samples(sondes, stations), os.path.join(out_dir, "water_samples"))
+    readings = read_sensor_files(spark, reading_paths, READING_TYPES, {**MEASUREMENT_NAMES, **FLAG_NAMES})
+    return persist_stage(spark, clean_readings_frame(readings, stations).drop("profile"), os.path.join(out_dir, "readings"), KEYS)
+
+
 def hourly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gapless hourly grid per station with the mean of each measurement."""
     return hourly(cleaned(spark, data_dir))

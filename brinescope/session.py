@@ -55,7 +55,7 @@ def work_dir(spark: SparkSession) -> str:
     configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc.master != "local" and not sc.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
     key = id(sc)
     if key not in _LOCAL_WORK_DIRS:
