@@ -1,18 +1,23 @@
 """Per-station models: time split, scaling, class weights, classifiers, clustering, projection.
 
-Everything that can be written as grouped aggregates is (scaling statistics,
-class weights, Gaussian naive Bayes, Lloyd iterations of k-means, covariance
-for PCA), so all stations train in one distributed plan.  Logistic regression
-and random forests use pyspark.ml, one distributed fit per station.
+All stations train in one distributed plan: scaling statistics, class weights,
+Gaussian naive Bayes and the covariance for PCA are grouped aggregates; logistic
+regression and k-means iterate inside a grouped function.  A group is the hourly
+series of one station, which its hours bound (8,760 rows a year) however dense the
+raw feed is.  Only random forests take one distributed pyspark.ml fit per station.
 """
 
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,9 +33,10 @@ SEED = 42
 # ---------------------------------------------------------------- inputs
 
 def history_features(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
-    """Numeric columns whose name marks them as history: lagged or rolling values."""
+    """Numeric columns whose name marks them as history: lagged values, rolling values and rates of change."""
     numeric = {"double", "float", "int", "bigint", "smallint"}
-    return [c for c, t in df.dtypes if t in numeric and c not in exclude and ("lag" in c or "rolling" in c)]
+    return [c for c, t in df.dtypes
+            if t in numeric and c not in exclude and any(part in c for part in ("lag", "rolling", "roc"))]
 
 
 def temporal_split(df: DataFrame, keys: Sequence[str], order: str = "hour", train_share: float = 0.8) -> DataFrame:
@@ -71,24 +77,119 @@ def class_weights(train: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.withColumn("weight", n / (k * F.col("count")))
 
 
-# ---------------------------------------------------------------- per-station pyspark.ml fits
+# ---------------------------------------------------------------- logistic regression
 
-def _station_ids(df: DataFrame, keys: Sequence[str]) -> list[tuple]:
-    """The (small) list of station keys; used to drive one distributed fit per station."""
-    return [tuple(r) for r in df.select(*keys).distinct().orderBy(*keys).collect()]
+#: Rows whose share of the second derivatives is worked out at a time.
+_ROWS_AT_A_TIME = 8_192
 
 
+def _class_odds(x: np.ndarray, coef: np.ndarray) -> np.ndarray:
+    """Log probability of each class for each row; the last row of coef holds the intercepts."""
+    z = x @ coef[:-1] + coef[-1]
+    z -= z.max(axis=1, keepdims=True)
+    return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
+
+
+def _newton_sums(x: np.ndarray, y: np.ndarray, weight: np.ndarray, coef: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and second derivatives of the weighted log loss, without the penalty."""
+    width, classes = coef.shape
+    first, second = np.zeros((classes, width)), np.zeros((classes, width, classes, width))
+    for at in range(0, len(x), _ROWS_AT_A_TIME):
+        rows = slice(at, at + _ROWS_AT_A_TIME)
+        part = np.hstack([x[rows].astype(np.float64), np.ones((len(x[rows]), 1))])
+        p, w = np.exp(_class_odds(part[:, :-1], coef)), weight[rows]
+        first += (w[:, None] * (p - np.eye(classes)[y[rows]])).T @ part
+        for i in range(classes):
+            for j in range(i, classes):
+                block = part.T @ ((w * p[:, i] * ((i == j) - p[:, j]))[:, None] * part)
+                second[i, :, j] += block
+                if i != j:
+                    second[j, :, i] += block
+    return first, second
+
+
+def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, classes: int, max_steps: int = 1000) -> np.ndarray:
+    """Coefficients (features + intercept, classes) that minimise the weighted log loss plus half their squared length.
+
+    Newton steps, halved until the loss falls; intercepts carry no penalty.
+    """
+    width = x.shape[1] + 1
+    coef = np.zeros((width, classes))
+    penalty = np.tile(np.append(np.ones(width - 1), 0.0), classes)
+
+    def loss(c: np.ndarray) -> float:
+        return -(weight * _class_odds(x, c)[np.arange(len(y)), y]).sum() + 0.5 * (c[:-1] ** 2).sum()
+
+    now = loss(coef)
+    for _ in range(max_steps):
+        first, second = _newton_sums(x, y, weight, coef)
+        slope = first.ravel() + penalty * coef.T.ravel()
+        curve = second.reshape(classes * width, -1) + np.diag(penalty + 1e-6)
+        step = np.linalg.solve(curve, slope)
+        gain, size = float(slope @ step), 1.0
+        if gain <= 1e-12 * max(1.0, now):
+            break
+        while size > 1e-9 and (after := loss(coef - size * step.reshape(classes, width).T)) > now - 1e-4 * size * gain:
+            size /= 2
+        if size <= 1e-9:
+            break
+        coef, now = coef - size * step.reshape(classes, width).T, after
+    return coef
+
+
+def logistic_regression(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """Multinomial logistic regression for every station: fit on split == 'train', predict split == 'test'.
+
+    Classes weigh the same in sum.  A prediction is always a class of the station's training rows; a station with one
+    class predicts that class, one without training rows predicts nothing.  Features must be scaled and not NULL.
+    Returns (keys, hour, safety_label, prediction).
+    """
+    keys, features = list(keys), list(features)
+    kept = [*keys, "hour", LABEL]
+
+    def fit_and_predict(rows: pa.Table) -> pa.Table:
+        x = np.column_stack([rows.column(f"_x{i}").to_numpy() for i in range(len(features))])
+        train = rows.column("_train").to_numpy()
+        test = rows.select(kept).filter(pa.array(~train))
+        if not train.any():
+            return test.slice(0, 0).append_column("prediction", pa.array([], pa.int32()))
+        classes, y, counts = np.unique(rows.column(LABEL).to_numpy()[train], return_inverse=True, return_counts=True)
+        found = np.zeros(test.num_rows, np.int64)
+        if len(classes) > 1:
+            fitted = x[train]
+            varies = fitted.min(axis=0) < fitted.max(axis=0)
+            coef = fit_logistic(fitted[:, varies], y, (len(y) / (len(classes) * counts))[y], len(classes))
+            found = _class_odds(x[~train][:, varies], coef).argmax(axis=1)
+        return test.append_column("prediction", pa.array(classes[found].astype(np.int32)))
+
+    inputs = df.where(F.col(LABEL).isNotNull()).select(
+        *kept, (F.col("split") == "train").alias("_train"),
+        *[F.col(c).cast("float").alias(f"_x{i}") for i, c in enumerate(features)])
+    schema = T.StructType([*[df.schema[c] for c in kept], T.StructField("prediction", T.IntegerType())])
+    return inputs.groupBy(*keys).applyInArrow(fit_and_predict, schema)
+
+
+# ---------------------------------------------------------------- random forests, one distributed fit per station
+
 # Stations fitted at the same time.  Each fit is a chain of small distributed
 # jobs; running several side by side keeps the cluster busy between them.
 CONCURRENT_FITS = 8
+# Rows of a task of one fit.
+FIT_ROWS = 4_096
+
 
+def _for_each_station(classes: dict[tuple, list], fit: Callable[[tuple, list], object]) -> list:
+    """Run fit(station, its classes) for every station, several at once; results in station order."""
+    with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
+        return list(pool.map(fit, classes, classes.values()))
 
-def _for_each_station(stations: list[tuple], fit: Callable[[tuple], list]) -> list:
-    """Run fit(station) for every station, several at once; results in station order."""
-    if len(stations) <= 1:
-        return [fit(s) for s in stations]
-    with ThreadPoolExecutor(max_workers=min(CONCURRENT_FITS, len(stations))) as pool:
-        return list(pool.map(fit, stations))
+
+def _station_classes(train: DataFrame, keys: Sequence[str]) -> dict[tuple, list]:
+    """The classes of each station with their count and weight: at most three rows for each station of the catalogue."""
+    out: dict[tuple, list] = {}
+    for r in class_weights(train.where(F.col(LABEL).isNotNull()), keys).orderBy(*keys, LABEL).collect():
+        out.setdefault(tuple(r[k] for k in keys), []).append(r)
+    return out
 
 
 def _where_keys(df: DataFrame, keys: Sequence[str], values: tuple) -> DataFrame:
@@ -98,101 +199,74 @@ def _where_keys(df: DataFrame, keys: Sequence[str], values: tuple) -> DataFrame:
     return df.where(cond)
 
 
-def _label_index(train: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
-    present = sorted(r[0] for r in train.select(LABEL).distinct().collect())
-    return {c: i for i, c in enumerate(present)}, {i: c for i, c in enumerate(present)}
+def _fit_forest(train: DataFrame, features: Sequence[str], classes: list, weighted: bool, trees: int = 100,
+                depth: int = 10) -> RandomForestClassificationModel:
+    """A forest over one station's rows; its class i is the i-th of `classes`."""
+    label = F.col(LABEL)
+    place = F.array_position(F.array(*[F.lit(c[LABEL]) for c in classes]), label) - 1
+    weight = F.element_at(F.array(*[F.lit(float(c["weight"] if weighted else 1)) for c in classes]), (place + 1).cast("int"))
+    rows = train.where(label.isNotNull()).withColumns({"_y": place.cast("double"), "_weight": weight})
+    parts = 1 + sum(c["count"] for c in classes) // FIT_ROWS
+    vectors = _assembler(features).transform(rows).select("_features", "_y", "_weight").repartition(parts).persist()
+    try:
+        return RandomForestClassifier(featuresCol="_features", labelCol="_y", weightCol="_weight", numTrees=trees,
+                                      maxDepth=depth, featureSubsetStrategy="sqrt", seed=SEED).fit(vectors)
+    finally:
+        vectors.unpersist()
 
 
-def _map_col(col: Column, mapping: dict[int, int]) -> Column:
-    out = None
-    for a, b in mapping.items():
-        out = (F.when(col == a, F.lit(b)) if out is None else out.when(col == a, F.lit(b)))
-    return out.cast("int") if out is not None else F.lit(None).cast("int")
+def _assembler(features: Sequence[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
 
 
-def fit_classifier(df: DataFrame, keys: Sequence[str], features: Sequence[str], kind: str,
-                   weighted: bool = True) -> DataFrame:
-    """Fit one model per station on split == 'train', predict split == 'test'.
+def random_forest(df: DataFrame, keys: Sequence[str], features: Sequence[str], path: str) -> DataFrame:
+    """A balanced forest per station: fit on split == 'train', predict split == 'test'.
 
-    Labels are re-indexed to the classes present in a station's training rows
-    and mapped back, so a prediction is always a class seen in training.
-    Returns (keys, hour, safety_label, prediction).
+    Each station's predictions are written below path as soon as its forest is fitted, so no plan spans all stations.
+    A prediction is always a class of the station's training rows.  Returns (keys, hour, safety_label, prediction).
     """
     keys = list(keys)
-    assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
+    schema = T.StructType([*[df.schema[c] for c in [*keys, "hour", LABEL]], T.StructField("prediction", T.IntegerType())])
 
-    def fit_one(station: tuple) -> list[DataFrame]:
+    def fit_one(station: tuple, classes: list) -> str:
         rows = _where_keys(df, keys, station)
-        train = rows.where(F.col("split") == "train")
         test = rows.where(F.col("split") == "test")
-        to_idx, from_idx = _label_index(train)
-        if not to_idx:
-            return []
-        if len(to_idx) == 1:
-            only = next(iter(to_idx))
-            return [test.select(*keys, "hour", LABEL, F.lit(only).cast("int").alias("prediction"))]
-        train = train.withColumn("_y", _map_col(F.col(LABEL), to_idx).cast("double"))
-        if weighted:
-            wts = class_weights(train, keys).select(*keys, LABEL, "weight")
-            train = train.join(wts, [*keys, LABEL], "left")
-        train_v = assembler.transform(train).persist()
-        if kind == "logistic_regression":
-            n = train_v.count()
-            est = LogisticRegression(featuresCol="_features", labelCol="_y", maxIter=1000, regParam=1.0 / n,
-                                     elasticNetParam=0.0, standardization=False, family="multinomial")
-        elif kind == "random_forest":
-            est = RandomForestClassifier(featuresCol="_features", labelCol="_y", numTrees=100, maxDepth=10,
-                                         featureSubsetStrategy="sqrt", seed=SEED)
-        else:
-            raise ValueError(f"unknown classifier {kind}")
-        if weighted:
-            est = est.setWeightCol("weight")
-        model = est.fit(train_v)
-        train_v.unpersist()
-        pred = model.transform(assembler.transform(test))
-        return [pred.select(*keys, "hour", LABEL,
-                            _map_col(F.col("prediction").cast("int"), from_idx).alias("prediction"))]
-
-    outputs = [p for parts in _for_each_station(_station_ids(df, keys), fit_one) for p in parts]
-    return _union_all(outputs, df.sparkSession, keys)
-
-
-def _union_all(parts: list[DataFrame], spark, keys) -> DataFrame:
-    if not parts:
-        schema = T.StructType([*[T.StructField(k, T.LongType()) for k in keys], T.StructField("hour", T.TimestampType()),
-                               T.StructField(LABEL, T.IntegerType()), T.StructField("prediction", T.IntegerType())])
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        found = F.lit(classes[0][LABEL])
+        if len(classes) > 1:
+            model = _fit_forest(rows.where(F.col("split") == "train"), features, classes, weighted=True)
+            test = model.transform(_assembler(features).transform(test))
+            found = F.element_at(F.array(*[F.lit(c[LABEL]) for c in classes]), F.col("prediction").cast("int") + 1)
+        folder = os.path.join(path, *[f"{k}={v}" for k, v in zip(keys, station)])
+        test.select("hour", LABEL, found.cast("int").alias("prediction")).write.parquet(folder)
+        return folder
+
+    written = _for_each_station(_station_classes(df.where(F.col("split") == "train"), keys), fit_one)
+    if not written:
+        return df.sparkSession.createDataFrame([], schema)
+    return df.sparkSession.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def forest_importance(df: DataFrame, keys: Sequence[str], features: Sequence[str], trees: int = 100,
                       depth: int = 10) -> DataFrame:
-    """Unweighted forest per station on all rows (NULL = 0); impurity importances, ranked."""
+    """Unweighted forest per station on all rows (NULL = 0); impurity importances, ranked.
+
+    Where no split lowers the impurity, as at a station with one class, all features share equally.
+    """
     keys = list(keys)
-    spark = df.sparkSession
     filled = df.na.fill(0.0, list(features)).na.fill(0, list(features))
-    assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
-
-    def fit_one(station: tuple) -> list[tuple]:
-        part = _where_keys(filled, keys, station).where(F.col(LABEL).isNotNull())
-        to_idx, _ = _label_index(part)
-        if len(to_idx) < 2:
-            return []
-        part = part.withColumn("_y", _map_col(F.col(LABEL), to_idx).cast("double"))
-        vectors = assembler.transform(part).persist()
-        model = RandomForestClassifier(featuresCol="_features", labelCol="_y", numTrees=trees, maxDepth=depth,
-                                       seed=SEED).fit(vectors)
-        vectors.unpersist()
-        imp = model.featureImportances.toArray()
-        return [(*station, f, float(v)) for f, v in zip(features, imp)]
 
-    rows = [r for part in _for_each_station(_station_ids(filled, keys), fit_one) for r in part]
-    schema = T.StructType([*[T.StructField(k, T.LongType()) for k in keys], T.StructField("feature", T.StringType()),
+    def fit_one(station: tuple, classes: list) -> list[tuple]:
+        shares = np.zeros(len(features))
+        if len(classes) > 1:
+            shares = _fit_forest(_where_keys(filled, keys, station), features, classes, False, trees, depth).featureImportances.toArray()
+        if not shares.any():
+            shares = np.full(len(features), 1 / len(features))
+        return [(*station, f, float(v)) for f, v in zip(features, shares)]
+
+    rows = [r for part in _for_each_station(_station_classes(filled, keys), fit_one) for r in part]
+    schema = T.StructType([*[df.schema[k] for k in keys], T.StructField("feature", T.StringType()),
                            T.StructField("importance", T.DoubleType())])
-    out = spark.createDataFrame(rows, schema)
+    out = df.sparkSession.createDataFrame(rows, schema)
     w = Window.partitionBy(*keys).orderBy(F.col("importance").desc(), F.col("feature"))
     return out.withColumn("rank", F.row_number().over(w))
 
@@ -276,75 +350,56 @@ def metrics(pred: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- k-means (Lloyd iterations as aggregates)
+# ---------------------------------------------------------------- k-means
+
+def _spread_centers(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Up to k of the points, each drawn with a chance in proportion to its squared distance from those drawn before."""
+    chosen = [x[rng.integers(len(x))]]
+    far = ((x - chosen[0]) ** 2).sum(axis=1)
+    while len(chosen) < k and far.any():
+        chosen.append(x[rng.choice(len(x), p=far / far.sum())])
+        far = np.minimum(far, ((x - chosen[-1]) ** 2).sum(axis=1))
+    return np.array(chosen)
+
 
-def _hash_rank(*cols) -> Column:
-    return F.xxhash64(F.lit(SEED), *cols)
+def _lloyd(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Centres with their point counts and squared distances, once no further step lowers the total distance."""
+    length, lowest = (x ** 2).sum(axis=1), np.inf
+    while True:
+        apart = length[:, None] - 2 * (x @ centers.T) + (centers ** 2).sum(axis=1)
+        nearest = apart.argmin(axis=1)
+        apart = np.maximum(apart[np.arange(len(x)), nearest], 0)
+        if not apart.sum() < lowest:
+            return settled
+        lowest = apart.sum()
+        size = np.bincount(nearest, minlength=len(centers))
+        settled = centers, size, np.bincount(nearest, apart, len(centers))
+        sums = np.column_stack([np.bincount(nearest, v, len(centers)) for v in x.T])
+        centers = np.where(size[:, None] > 0, sums / np.maximum(size, 1)[:, None], centers)
 
 
-def kmeans_runs(points: DataFrame, keys: Sequence[str], starts: dict[int, int], dim: int, tol: float = 1e-10) -> DataFrame:
+def kmeans_runs(points: DataFrame, keys: Sequence[str], starts: dict[int, int]) -> DataFrame:
     """Lloyd's algorithm for every station, k and start at once.
 
-    points holds (keys, hour, x array<double> of length dim).  starts maps k to
-    the number of random starts.  Each iteration is one grouped aggregate of
-    coordinate sums per (station, k, start, cluster), a single shuffle.  The
-    centre table (stations x slots rows, bounded by the station catalogue) is
-    pulled back to the driver between iterations: there the runs still moving
-    are packed per station for the next join, empty clusters keep their
-    centre, and each run stops once its largest shift is within tol, so late
-    iterations only carry the slow runs.  The plan does not grow.
+    points holds (keys, hour, x array<double>); starts maps k to the number of random starts.  Every station and k is a
+    group of its own, run to the end in one task, so nothing passes through the driver.  An empty cluster keeps its
+    centre; a station with fewer different points than k has fewer clusters.
     Returns (keys, k, start, cluster, center, size, sse).
     """
     keys = list(keys)
-    spark = points.sparkSession
-    slots = [(k, s, j) for k, n in sorted(starts.items()) for s in range(n) for j in range(k)]
-    slot_df = spark.createDataFrame([(i + 1, k, s, j) for i, (k, s, j) in enumerate(slots)],
-                                    "slot int, k int, start int, cluster int")
-    # initial centres: distinct random points per station, in seeded hash order, one per slot
-    w = Window.partitionBy(*keys).orderBy(_hash_rank(F.col("hour")), F.col("hour"))
-    cand = points.withColumn("slot", F.row_number().over(w)).where(F.col("slot") <= len(slots))
-    init = cand.join(F.broadcast(slot_df), "slot").select(*keys, "k", "start", "cluster", F.col("x").alias("center"))
-    schema = init.schema
-    centers = {_center_key(r, keys): list(r["center"]) for r in init.collect()}
-    nk = len(keys)
-    # a run (station, k, start) leaves the iteration once its own centres stop moving: the
-    # runs are independent, so a settled run keeps its centres whatever the others do
-    active = {key[:nk + 2] for key in centers}
-    while active:
-        live = {key: c for key, c in centers.items() if key[:nk + 2] in active}
-        runs = _runs_frame(spark, live, keys, points.schema)
-        moved_to = {}
-        for r in _lloyd_sums(points, runs, keys, dim).collect():
-            moved_to[_center_key(r, keys)] = [v / r["_n"] for v in r["_s"]]
-        shift: dict[tuple, float] = {}
-        for key, old in live.items():
-            new = moved_to.get(key, old)  # an empty cluster keeps its previous centre
-            run = key[:nk + 2]
-            shift[run] = max(shift.get(run, 0.0), max(abs(a - b) for a, b in zip(old, new)))
-            centers[key] = new
-        active = {run for run, moved in shift.items() if moved > tol}
-    final = spark.createDataFrame([(*key, c) for key, c in centers.items()], schema)
-    return _assign_stats(points, final, keys)
-
-
-def _center_key(row, keys) -> tuple:
-    return (*[row[k] for k in keys], row["k"], row["start"], row["cluster"])
-
-
-def _runs_frame(spark, centers: dict, keys, point_schema) -> DataFrame:
-    """One row per station: its runs, each (k, start, centres ordered by cluster)."""
-    per_station: dict[tuple, dict[tuple, dict[int, list]]] = {}
-    nk = len(keys)
-    for key, c in centers.items():
-        station, (k, start, cluster) = key[:nk], key[nk:]
-        per_station.setdefault(station, {}).setdefault((k, start), {})[cluster] = c
-    rows = [(*station, [(k, start, [cl[j] for j in sorted(cl)]) for (k, start), cl in sorted(runs.items())])
-            for station, runs in per_station.items()]
-    key_fields = [point_schema[k] for k in keys]
-    run = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("start", T.IntegerType()),
-                        T.StructField("centers", T.ArrayType(T.ArrayType(T.DoubleType())))])
-    schema = T.StructType([*key_fields, T.StructField("_runs", T.ArrayType(run))])
-    return spark.createDataFrame(rows, schema)
+    schema = T.StructType([*[points.schema[k] for k in keys], *[T.StructField(n, T.IntegerType()) for n in ("k", "start", "cluster")],
+                           T.StructField("center", T.ArrayType(T.DoubleType())), T.StructField("size", T.LongType()),
+                           T.StructField("sse", T.DoubleType())])
+
+    def run(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        x, k, out = np.stack(rows.sort_values("hour")["x"]), int(group[-1]), []
+        for start in range(starts[k]):
+            centers, size, sse = _lloyd(x, _spread_centers(x, k, np.random.default_rng((SEED, k, start))))
+            out += [(*group, start, j, centers[j].tolist(), size[j], sse[j]) for j in range(len(centers))]
+        return pd.DataFrame(out, columns=schema.names)
+
+    each_k = F.explode(F.array(*[F.lit(k) for k in sorted(starts)])).alias("k")
+    return points.select(*keys, "hour", "x", each_k).groupBy(*keys, "k").applyInPandas(run, schema)
 
 
 def _explode_runs(points: DataFrame, runs: DataFrame, keys) -> DataFrame:
@@ -356,13 +411,6 @@ def _explode_runs(points: DataFrame, runs: DataFrame, keys) -> DataFrame:
         F.col("_a.n.j").alias("cluster"), F.col("_a.n.d").alias("d"))
 
 
-def _lloyd_sums(points: DataFrame, runs: DataFrame, keys, dim: int) -> DataFrame:
-    """Point count and coordinate sums per (station, k, start, nearest cluster)."""
-    a = _explode_runs(points, runs, keys)
-    return a.groupBy(*keys, "k", "start", "cluster").agg(
-        F.count(F.lit(1)).alias("_n"), F.array(*[F.sum(F.col("x")[i]) for i in range(dim)]).alias("_s"))
-
-
 def _nearest(x: Column, centers: Column) -> Column:
     """struct(d, j): squared distance to and index of the nearest centre."""
     idx = F.sequence(F.lit(0), F.size(centers) - 1)
@@ -386,12 +434,6 @@ def _assignments(points: DataFrame, centers: DataFrame, keys) -> DataFrame:
     return _explode_runs(points, _by_run(centers, keys), keys)
 
 
-def _assign_stats(points: DataFrame, centers: DataFrame, keys) -> DataFrame:
-    a = _assignments(points, centers, keys)
-    stats = a.groupBy(*keys, "k", "start", "cluster").agg(F.count(F.lit(1)).alias("size"), F.sum("d").alias("sse"))
-    return centers.join(stats, [*keys, "k", "start", "cluster"], "left").na.fill(0, ["size"]).na.fill(0.0, ["sse"])
-
-
 def best_runs(run_stats: DataFrame, keys) -> DataFrame:
     """Per station and k: the start with the lowest inertia (ties to the lower start)."""
     keys = list(keys)
@@ -421,9 +463,6 @@ def pca_two(points: DataFrame, keys: Sequence[str], dim: int) -> DataFrame:
     aggs += [F.covar_samp(xi[i], xi[j]).alias(f"c{i}_{j}") for i in range(dim) for j in range(i, dim)]
     cov = points.groupBy(*keys).agg(*aggs)
 
-    import numpy as np
-    import pandas as pd
-
     def decompose(pdf: pd.DataFrame) -> pd.DataFrame:
         row = pdf.iloc[0]
         c = np.zeros((dim, dim))

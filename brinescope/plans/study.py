@@ -1,10 +1,12 @@
-"""Model queries on pier stations, sensor arrays, and the multi-site study."""
+"""Model queries on pier stations, sensor arrays, and the study of all buoy and array sites."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brinescope import profiles as P
@@ -15,83 +17,87 @@ from brinescope.operators import reports as R
 from brinescope.operators.labels import classify, trigger_counts
 from brinescope.operators.resample import resample_hourly
 from brinescope.functions.cleaning import in_range, nan_to_null
-from brinescope.plans import analysis, buoys
+from brinescope.plans import analysis, buoys, upwelling
 from brinescope.session import new_output_dir
-from brinescope.sources.sinks import persist_stage, read_back, write_table
+from brinescope.sources.sinks import persist_stage, write_table
 from brinescope.sources.tables import read_table, stations_of
 from brinescope.sources.tides import hourly_tide, join_tide_hourly
 
 KEYS = ["station_id"]
 LABEL = "safety_label"
-MODEL_NAMES = ("logistic_regression", "naive_bayes", "random_forest")
 
 
 # ---------------------------------------------------------------- classifier inputs
 
-def split_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    """Pier feature rows with their train/test split, and the history feature names."""
-    feats = analysis.features_pier_rows(spark, data_dir)
+def split_of(spark: SparkSession, feats: DataFrame, out_dir: str) -> tuple[DataFrame, list[str]]:
+    """History features of labelled hours (NULL = 0) with their train/test split, written once; and the features' names."""
     names = M.history_features(feats, exclude=(*KEYS, LABEL))
-    split = persist_stage(spark, M.temporal_split(feats, KEYS), new_output_dir(spark, "pier_features"), KEYS)
-    return split, names
+    rows = M.temporal_split(feats.select(*KEYS, "hour", LABEL, *names).na.fill(0.0, names).na.fill(0, names), KEYS)
+    return persist_stage(spark, rows, os.path.join(out_dir, "split_features"), KEYS), names
 
 
-def scaled_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    rows, names = split_features(spark, data_dir)
-    scaled = M.standardize(rows.select(*KEYS, "hour", LABEL, "split", *names), KEYS, names, F.col("split") == "train")
-    return persist_stage(spark, scaled, new_output_dir(spark, "pier_scaled"), KEYS), names
+def pier_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[DataFrame, list[str]]:
+    return split_of(spark, analysis.features_pier_rows(spark, data_dir), out_dir or new_output_dir(spark, "pier_features"))
+
+
+def scaled(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Features scaled with the mean and deviation of each station's training rows."""
+    return M.standardize(rows, KEYS, names, F.col("split") == "train")
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _ = split_features(spark, data_dir)
-    return rows.select(*KEYS, "hour", "split")
+    return M.temporal_split(buoys.label_pier_hours(spark, data_dir), KEYS).select(*KEYS, "hour", "split")
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    scaled, names = scaled_split(spark, data_dir)
-    return R.long_values(scaled, [*KEYS, "hour"], names, "feature", "value")
+    rows, names = pier_split(spark, data_dir)
+    return R.long_values(scaled(rows, names), [*KEYS, "hour"], names, "feature", "value")
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _ = split_features(spark, data_dir)
+    rows = M.temporal_split(buoys.label_pier_hours(spark, data_dir), KEYS)
     return M.class_weights(rows.where(F.col("split") == "train"), KEYS).select(*KEYS, LABEL, "count", "weight")
 
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    scaled, names = scaled_split(spark, data_dir)
-    return M.fit_classifier(scaled, KEYS, names, "logistic_regression")
+    rows, names = pier_split(spark, data_dir)
+    return M.logistic_regression(scaled(rows, names), KEYS, names)
 
 
 def naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
-    scaled, names = scaled_split(spark, data_dir)
-    return M.gaussian_nb(scaled, KEYS, names)
+    rows, names = pier_split(spark, data_dir)
+    return M.gaussian_nb(scaled(rows, names), KEYS, names)
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, names = split_features(spark, data_dir)
-    filled = rows.select(*KEYS, "hour", LABEL, "split", *names).na.fill(0.0, names)
-    return M.fit_classifier(filled, KEYS, names, "random_forest")
-
-
-def all_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Test-row predictions of the three classifiers, written once and read back."""
-    out_dir = out_dir or new_output_dir(spark, "predictions")
-    preds = {
-        "logistic_regression": logistic_regression(spark, data_dir),
-        "naive_bayes": naive_bayes(spark, data_dir),
-        "random_forest": random_forest(spark, data_dir),
+    out_dir = new_output_dir(spark, "random_forest")
+    rows, names = pier_split(spark, data_dir, out_dir)
+    return M.random_forest(rows, KEYS, names, os.path.join(out_dir, "forest"))
+
+
+def predictions_of(spark: SparkSession, rows: DataFrame, names: list[str], out_dir: str) -> DataFrame:
+    """Test-row predictions of the three classifiers on one feature table, written once: (keys, hour, label, prediction, model)."""
+    inputs = persist_stage(spark, scaled(rows, names), os.path.join(out_dir, "scaled_features"), KEYS)
+    found = {
+        "logistic_regression": M.logistic_regression(inputs, KEYS, names),
+        "naive_bayes": M.gaussian_nb(inputs, KEYS, names),
+        "random_forest": M.random_forest(rows, KEYS, names, os.path.join(out_dir, "forest")),
     }
-    for name, df in preds.items():
-        write_table(df.withColumn("model", F.lit(name)), os.path.join(out_dir, name))
-    return spark.read.parquet(*[os.path.join(out_dir, n) for n in preds])
+    paths = [write_table(df.withColumn("model", F.lit(name)), os.path.join(out_dir, "predictions", name)) for name, df in found.items()]
+    return spark.read.parquet(*paths)
+
+
+def pier_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    out_dir = new_output_dir(spark, "predictions")
+    return predictions_of(spark, *pier_split(spark, data_dir, out_dir), out_dir)
 
 
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.metrics(all_predictions(spark, data_dir), KEYS)
+    return M.metrics(pier_predictions(spark, data_dir), KEYS)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.confusion(all_predictions(spark, data_dir), KEYS)
+    return M.confusion(pier_predictions(spark, data_dir), KEYS)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,66 +111,63 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 CORE = list(P.CLUSTER_COLUMNS)
 
 
-def core_points(hours: DataFrame) -> DataFrame:
+def core_points(hours: DataFrame, core: list[str]) -> DataFrame:
     """Complete hours of the core parameters, standardised per station (population std)."""
-    complete = hours.na.drop(subset=CORE).select(*KEYS, "hour", *CORE)
-    scaled = M.standardize(complete, KEYS, CORE)
-    return scaled.select(*KEYS, "hour", F.array(*[F.col(c) for c in CORE]).alias("x"))
+    complete = hours.na.drop(subset=core).select(*KEYS, "hour", *core)
+    points = M.standardize(complete, KEYS, core)
+    return points.select(*KEYS, "hour", F.array(*[F.col(c) for c in core]).alias("x"))
+
+
+def without_unmeasured(hours: DataFrame, core: list[str]) -> DataFrame:
+    """Hours in which a parameter that the station never measures is constant, so that the others decide its regimes."""
+    station = Window.partitionBy(*KEYS)
+    return hours.withColumns({c: F.when(F.count(c).over(station) == 0, F.lit(0.0)).otherwise(F.col(c)) for c in core})
 
 
 def pier_core_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return core_points(buoys.hourly_with_profile(spark, data_dir, ("pier",), P.PIER_COLUMNS))
+    """The pier stations' points, written once as several steps read them."""
+    points = core_points(buoys.hourly_with_profile(spark, data_dir, ("pier",), P.PIER_COLUMNS), CORE)
+    return persist_stage(spark, points, new_output_dir(spark, "core_points"))
 
 
-def regimes_of(points: DataFrame, k: int = 4, starts: int = 20) -> tuple[DataFrame, DataFrame]:
-    """Cluster assignments numbered by ascending mean standardised water_temp, and the centres."""
-    runs = M.kmeans_runs(points, KEYS, {k: starts}, dim=len(CORE))
+def regimes_of(points: DataFrame, k: int = 4, starts: int = 20) -> DataFrame:
+    """Cluster of each point, numbered by ascending mean of the first parameter, from the best of several starts."""
+    runs = M.kmeans_runs(points, KEYS, {k: starts})
     best = M.best_runs(runs, KEYS)
     chosen = runs.join(best.select(*KEYS, "k", "start"), [*KEYS, "k", "start"], "left_semi")
-    from pyspark.sql import Window
     order = Window.partitionBy(*KEYS).orderBy(F.col("center")[0], F.col("cluster"))
-    chosen = chosen.withColumn("_renumbered", (F.row_number().over(order) - 1).cast("int"))
-    assigned = M.assign(points, chosen.select(*KEYS, "k", "start", "cluster", "center"), KEYS)
-    mapping = chosen.select(*KEYS, "cluster", "_renumbered")
-    out = assigned.join(mapping, [*KEYS, "cluster"]).select(*KEYS, "hour", F.col("_renumbered").alias("cluster"))
-    return out, chosen
+    numbered = chosen.withColumn("cluster", (F.row_number().over(order) - 1).cast("int"))
+    return M.assign(points, numbered.select(*KEYS, "k", "start", "cluster", "center"), KEYS).select(*KEYS, "hour", "cluster")
 
 
 def kmeans_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    points = pier_core_points(spark, data_dir).persist()
-    return regimes_of(points)[0]
+    return regimes_of(pier_core_points(spark, data_dir))
 
 
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    points = pier_core_points(spark, data_dir).persist()
-    runs = M.kmeans_runs(points, KEYS, {k: 10 for k in range(2, 8)}, dim=len(CORE))
+    runs = M.kmeans_runs(pier_core_points(spark, data_dir), KEYS, {k: 10 for k in range(2, 8)})
     return M.best_runs(runs, KEYS).select(*KEYS, F.col("k").cast("int"), "inertia")
 
 
-def cluster_profile_of(assigned: DataFrame, hours: DataFrame, labels: DataFrame) -> DataFrame:
-    rows = assigned.join(hours.select(*KEYS, "hour", *CORE), [*KEYS, "hour"]).join(
-        labels.select(*KEYS, "hour", LABEL), [*KEYS, "hour"], "left")
-    from pyspark.sql import Window
+def cluster_profile_of(assigned: DataFrame, labelled: DataFrame, core: list[str]) -> DataFrame:
+    rows = assigned.join(labelled.select(*KEYS, "hour", LABEL, *core), [*KEYS, "hour"])
     out = rows.groupBy(*KEYS, "cluster").agg(
-        F.count(F.lit(1)).alias("size"), *[F.avg(c).alias(c) for c in CORE],
+        F.count(F.lit(1)).alias("size"), *[F.avg(c).alias(c) for c in core],
         *[F.count_if(F.col(LABEL) == k).alias(f"_c{k}") for k in (0, 1, 2)])
     total = F.sum("size").over(Window.partitionBy(*KEYS))
     return out.select(
-        *KEYS, F.col("cluster").cast("int"), "size", R.pct(F.col("size"), total).alias("share_pct"), *CORE,
+        *KEYS, F.col("cluster").cast("int"), "size", R.pct(F.col("size"), total).alias("share_pct"), *core,
         R.pct(F.col("_c0"), F.col("size")).alias("safe_pct"), R.pct(F.col("_c1"), F.col("size")).alias("caution_pct"),
         R.pct(F.col("_c2"), F.col("size")).alias("danger_pct"))
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    hours = buoys.hourly_with_profile(spark, data_dir, ("pier",), P.PIER_COLUMNS)
-    points = core_points(hours).persist()
-    assigned, _ = regimes_of(points)
-    labels = classify(hours, P.PIER_RULES)
-    return cluster_profile_of(assigned, hours, labels)
+    labelled = persist_stage(spark, buoys.labelled_hours(spark, data_dir, "pier"), new_output_dir(spark, "labelled"), KEYS)
+    return cluster_profile_of(regimes_of(core_points(labelled, CORE)), labelled, CORE)
 
 
-def pca_of(points: DataFrame) -> DataFrame:
-    comps = M.pca_two(points, KEYS, len(CORE))
+def pca_of(points: DataFrame, dim: int) -> DataFrame:
+    comps = M.pca_two(points, KEYS, dim)
     joined = points.join(comps, KEYS)
     centred = F.zip_with(F.col("x"), F.col("mean"), lambda a, b: a - b)
     return joined.select(*KEYS, "hour", M.dot(centred, F.col("v1")).alias("pc1"), M.dot(centred, F.col("v2")).alias("pc2"),
@@ -172,7 +175,7 @@ def pca_of(points: DataFrame) -> DataFrame:
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pca_of(pier_core_points(spark, data_dir))
+    return pca_of(pier_core_points(spark, data_dir), len(CORE))
 
 
 # ---------------------------------------------------------------- sensor arrays
@@ -255,26 +258,54 @@ def station_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "safe_pct", "caution_pct", "danger_pct")
 
 
+@dataclass(frozen=True)
+class Site:
+    """What the study looks at for one kind of station."""
+
+    rows: Callable[[SparkSession, str], DataFrame]
+    variables: tuple[str, ...]
+    features: Callable[[DataFrame], DataFrame]
+    core: tuple[str, ...]
+
+
+def array_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return array_labelled(spark, data_dir, array_hours(spark, data_dir))
+
+
+SITES = {
+    "pier": Site(buoys.pier_rows, (*P.PIER_COLUMNS, "tide_height"), FE.pier_features, P.CLUSTER_COLUMNS),
+    "upwelling": Site(upwelling.upwelling_rows, P.UPWELLING_COLUMNS, FE.upwelling_features, P.UPWELLING_CLUSTER_COLUMNS),
+    "array": Site(array_rows, tuple(ARRAY_OUT), FE.pier_features, P.CLUSTER_COLUMNS),
+}
+
+
+def site_reports(spark: SparkSession, data_dir: str, profile: str, out_dir: str) -> str:
+    """Write all reports on the stations of one profile; returns where its model comparison lies."""
+    site = SITES[profile]
+    core = list(site.core)
+    rows = persist_stage(spark, site.rows(spark, data_dir), os.path.join(out_dir, "hours"), KEYS)
+    corr = persist_stage(spark, C.supported(C.target_correlation(rows, KEYS, site.variables, LABEL)),
+                         os.path.join(out_dir, "supported_correlation"))
+    predictions = predictions_of(spark, *split_of(spark, site.features(rows), out_dir), out_dir)
+    points = persist_stage(spark, core_points(without_unmeasured(rows, core), core), os.path.join(out_dir, "core_points"))
+    regimes = persist_stage(spark, regimes_of(points), os.path.join(out_dir, "regimes"))
+    reports = {
+        "top_by_sign": C.top_by_sign(corr, KEYS),
+        "top_predictor": C.top_predictor(corr, stations_of(spark, data_dir, profile), KEYS),
+        "confusion_matrix": M.confusion(predictions, KEYS),
+        "cluster_profile": cluster_profile_of(regimes, rows, core),
+        "pca_projection": pca_of(points, len(core)),
+    }
+    for name, df in reports.items():
+        write_table(df, os.path.join(out_dir, name))
+    return write_table(M.metrics(predictions, KEYS), os.path.join(out_dir, "model_metrics"))
+
+
 def multi_site_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Label summaries, correlations, classifiers with metrics, regimes and projection, all sites.
+    """Label summaries, correlations, classifiers with metrics, regimes and projection of pier, upwelling and array stations.
 
-    Writes every report under one folder and returns the model comparison.
+    Writes a folder of reports for each profile and returns the model comparison of all stations.
     """
     out_dir = output_dir or new_output_dir(spark, "multi_site_study")
     write_table(station_label_summary(spark, data_dir), os.path.join(out_dir, "label_summary"))
-    rows = persist_stage(spark, buoys.pier_rows(spark, data_dir), os.path.join(out_dir, "pier_rows"), KEYS)
-    corr = C.supported(analysis.label_correlation_of(rows))
-    write_table(corr, os.path.join(out_dir, "supported_correlation"))
-    write_table(C.top_by_sign(corr, KEYS), os.path.join(out_dir, "top_by_sign"))
-    write_table(C.top_predictor(corr, stations_of(spark, data_dir, "pier"), KEYS), os.path.join(out_dir, "top_predictor"))
-    preds = all_predictions(spark, data_dir, os.path.join(out_dir, "predictions"))
-    write_table(M.confusion(preds, KEYS), os.path.join(out_dir, "confusion_matrix"))
-    hours = buoys.hourly_with_profile(spark, data_dir, ("pier",), P.PIER_COLUMNS)
-    points = persist_stage(spark, core_points(hours), os.path.join(out_dir, "core_points"), KEYS)
-    assigned, _ = regimes_of(points)
-    assigned = persist_stage(spark, assigned, os.path.join(out_dir, "regimes"), KEYS)
-    write_table(cluster_profile_of(assigned, hours, classify(hours, P.PIER_RULES)), os.path.join(out_dir, "cluster_profile"))
-    write_table(pca_of(points), os.path.join(out_dir, "pca_projection"))
-    metrics = M.metrics(preds, KEYS)
-    write_table(metrics, os.path.join(out_dir, "model_metrics"))
-    return spark.read.parquet(os.path.join(out_dir, "model_metrics"))
+    return spark.read.parquet(*[site_reports(spark, data_dir, profile, os.path.join(out_dir, profile)) for profile in SITES])

@@ -343,3 +343,4 @@ WEATHER_CURRENT_READINGS = (
 
 # Core parameters the regime clustering works on.
 CLUSTER_COLUMNS = ("water_temp", "ph", "dissolved_oxygen_pct", "chlorophyll", "salinity")
+UPWELLING_CLUSTER_COLUMNS = ("water_temp", "ph", "dissolved_oxygen_pct", "nitrate", "salinity", "fluorescence")

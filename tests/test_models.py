@@ -27,9 +27,10 @@ def separable(spark, stations=(1, 2), n=400, seed=3):
 
 
 @pytest.mark.parametrize("kind", ["random_forest", "logistic_regression"])
-def test_classifiers_learn_separable_classes(spark, kind):
+def test_classifiers_learn_separable_classes(spark, kind, tmp_path):
     df = separable(spark)
-    pred = M.fit_classifier(df, ["station_id"], ["x", "y"], kind).withColumn("model", F.lit(kind))
+    place = [str(tmp_path / "forest")] if kind == "random_forest" else []
+    pred = getattr(M, kind)(df, ["station_id"], ["x", "y"], *place).withColumn("model", F.lit(kind))
     acc = {r["station_id"]: r["accuracy"] for r in M.metrics(pred, ["station_id"]).collect()}
     assert set(acc) == {1, 2}
     assert min(acc.values()) >= 0.9
@@ -74,7 +75,7 @@ def test_kmeans_finds_planted_clusters(spark):
             cx, cy = centres[i % 3]
             rows.append((sid, T0 + timedelta(hours=i), [cx + rnd.gauss(0, 0.3), cy + rnd.gauss(0, 0.3)], i % 3))
     points = spark.createDataFrame(rows, "station_id bigint, hour timestamp, x array<double>, truth int")
-    runs = M.kmeans_runs(points.drop("truth"), ["station_id"], {3: 5}, dim=2)
+    runs = M.kmeans_runs(points.drop("truth"), ["station_id"], {3: 5})
     best = M.best_runs(runs, ["station_id"])
     chosen = runs.join(best.select("station_id", "k", "start"), ["station_id", "k", "start"], "left_semi")
     assigned = M.assign(points.drop("truth"), chosen.select("station_id", "k", "start", "cluster", "center"),
@@ -98,3 +99,35 @@ def test_pca_matches_numpy_up_to_sign(spark):
         got = np.array(comp[name])
         assert min(np.abs(got - want).max(), np.abs(got + want).max()) < 1e-9
     assert math.isclose(comp["explained1"], vals[order[0]] / vals.sum(), rel_tol=1e-9)
+
+
+def test_logistic_fit_has_no_slope_left():
+    """At the minimum the loss gradient equals the penalty's; a shift of the classes' scores changes nothing."""
+    rng = np.random.default_rng(2)
+    x, weight = rng.normal(size=(300, 4)), rng.uniform(0.5, 2, 300)
+    y = np.argmax(x[:, :3] + rng.normal(size=(300, 3)), axis=1)
+    coef = M.fit_logistic(x, y, weight, 3)
+    odds = np.exp(x @ coef[:-1] + coef[-1])
+    miss = weight[:, None] * (odds / odds.sum(axis=1, keepdims=True) - np.eye(3)[y])
+    assert np.abs(x.T @ miss + coef[:-1]).max() < 1e-3
+    assert np.abs(miss.sum(axis=0)).max() < 1e-3
+
+
+def test_stations_with_one_class_or_no_training_rows(spark, tmp_path):
+    df = separable(spark, stations=(1,), n=40)
+    one = df.withColumns({"station_id": F.lit(2).cast("long"), "safety_label": F.lit(1)})
+    none = df.where("split = 'test'").withColumn("station_id", F.lit(3).cast("long"))
+    rows = df.unionByName(one).unionByName(none)
+    for pred in (M.logistic_regression(rows, ["station_id"], ["x", "y"]),
+                 M.random_forest(rows, ["station_id"], ["x", "y"], str(tmp_path / "forest"))):
+        got = {r.station_id: (r.n, r.p) for r in pred.groupBy("station_id").agg(F.count("*").alias("n"), F.max("prediction").alias("p")).collect()}
+        assert set(got) == {1, 2} and got[2] == (8, 1) and got[1][0] == 8
+    shares = M.forest_importance(one, ["station_id"], ["x", "y"]).collect()
+    assert [(r.feature, r.importance, r["rank"]) for r in shares] == [("x", 0.5, 1), ("y", 0.5, 2)]
+
+
+def test_kmeans_with_fewer_different_points_than_clusters(spark):
+    points = spark.createDataFrame([(1, T0 + timedelta(hours=i), [float(i % 2)]) for i in range(6)],
+                                   "station_id bigint, hour timestamp, x array<double>")
+    runs = M.kmeans_runs(points, ["station_id"], {4: 2}).collect()
+    assert {(r.start, r.center[0], r["size"], r["sse"]) for r in runs} == {(s, c, 3, 0.0) for s in (0, 1) for c in (0.0, 1.0)}
