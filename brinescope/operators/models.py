@@ -48,6 +48,17 @@ def temporal_split(df: DataFrame, keys: Sequence[str], order: str = "hour", trai
     return df.withColumn("split", F.when(F.row_number().over(w) <= cut, "train").otherwise("test"))
 
 
+def _moments(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """Row count, mean and population deviation of each feature per group: one array `_moments`, in the order of features.
+
+    Values are stacked first: two aggregates over many short rows compile, hundreds over one wide row do not.
+    """
+    values = df.select(*keys, F.posexplode(F.array(*[F.col(c).cast("double") for c in features])).alias("_at", "_v"))
+    each = values.groupBy(*keys, "_at").agg(
+        F.count("*").alias("n"), F.avg("_v").alias("mean"), deviation(F.col("_v"), population=True).alias("std"))
+    return each.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_at", "n", "mean", "std"))).alias("_moments"))
+
+
 def standardize(df: DataFrame, keys: Sequence[str], features: Sequence[str], fit_on: Column | None = None) -> DataFrame:
     """(x - mean) / population std per station, statistics from the rows where fit_on holds.
 
@@ -55,16 +66,13 @@ def standardize(df: DataFrame, keys: Sequence[str], features: Sequence[str], fit
     """
     keys = list(keys)
     filled = df.na.fill(0.0, list(features))
-    fit_rows = filled.where(fit_on) if fit_on is not None else filled
-    stats = fit_rows.groupBy(*keys).agg(*[F.avg(c).alias(f"_m_{c}") for c in features],
-                                        *[deviation(F.col(c), population=True).alias(f"_s_{c}") for c in features])
+    stats = _moments(filled.where(fit_on) if fit_on is not None else filled, keys, features)
     out = filled.join(stats, keys, "left")
     scaled = {}
-    for c in features:
-        s = F.col(f"_s_{c}")
-        scaled[c] = (F.col(c) - F.col(f"_m_{c}")) / F.when((s == 0) | s.isNull(), F.lit(1.0)).otherwise(s)
-    out = out.withColumns(scaled)
-    return out.drop(*[f"_m_{c}" for c in features], *[f"_s_{c}" for c in features])
+    for i, c in enumerate(features):
+        fitted = F.col("_moments")[i]
+        scaled[c] = (F.col(c) - fitted["mean"]) / F.when(fitted["std"] > 0, fitted["std"]).otherwise(1.0)
+    return out.withColumns(scaled).drop("_moments")
 
 
 def class_weights(train: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -282,30 +290,19 @@ def gaussian_nb(df: DataFrame, keys: Sequence[str], features: Sequence[str], var
     """
     keys = list(keys)
     train = df.where(F.col("split") == "train")
-    test = df.where(F.col("split") == "test")
     x = F.array(*[F.col(c).cast("double") for c in features])
-    per_class = train.groupBy(*keys, LABEL).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(features)],
-        *[F.var_pop(c).alias(f"_v{i}") for i, c in enumerate(features)],
-    )
-    overall = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("_total"),
-                                       F.greatest(*[F.var_pop(c) for c in features]).alias("_maxvar"))
-    params = per_class.join(overall, keys).select(
-        *keys,
-        F.struct(
-            F.col(LABEL).alias("cls"),
-            F.log(F.col("_n") / F.col("_total")).alias("logprior"),
-            F.array(*[F.col(f"_m{i}") for i in range(len(features))]).alias("mu"),
-            F.array(*[F.col(f"_v{i}") + F.lit(var_smoothing) * F.col("_maxvar") for i in range(len(features))]).alias("var"),
-        ).alias("_p"),
-    ).groupBy(*keys).agg(F.collect_list("_p").alias("_params"))
-    scored = test.select(*keys, "hour", LABEL, x.alias("_x")).join(params, keys, "inner")
+    widest = F.array_max(F.transform("_moments", lambda m: m["std"] * m["std"]))
+    overall = _moments(train, keys, features).select(*keys, F.col("_moments")[0]["n"].alias("_total"), widest.alias("_widest"))
+    params = _moments(train, [*keys, LABEL], features).join(overall, keys).groupBy(*keys).agg(F.collect_list(F.struct(
+        F.col(LABEL).alias("cls"), F.log(F.col("_moments")[0]["n"] / F.col("_total")).alias("logprior"),
+        F.transform("_moments", lambda m: F.struct(
+            m["mean"].alias("mu"), (m["std"] * m["std"] + var_smoothing * F.col("_widest")).alias("var"))).alias("at"),
+    )).alias("_params"))
+    scored = df.where(F.col("split") == "test").select(*keys, "hour", LABEL, x.alias("_x")).join(params, keys, "inner")
 
     def score(p):
-        terms = F.zip_with(F.col("_x"), F.arrays_zip(p["mu"], p["var"]),
-                           lambda xi, mv: -0.5 * F.log(F.lit(2 * math.pi) * mv["var"])
-                           - (xi - mv["mu"]) * (xi - mv["mu"]) / (2 * mv["var"]))
+        terms = F.zip_with(F.col("_x"), p["at"], lambda xi, at: -0.5 * F.log(F.lit(2 * math.pi) * at["var"])
+                           - (xi - at["mu"]) * (xi - at["mu"]) / (2 * at["var"]))
         return p["logprior"] + F.aggregate(terms, F.lit(0.0), lambda a, t: a + t)
 
     best = F.array_max(F.transform(F.col("_params"), lambda p: F.struct(score(p).alias("s"), p["cls"].alias("c"))))
