@@ -75,36 +75,40 @@ def weather_interactions(df: DataFrame) -> dict[str, Column]:
     return {name: fn() for name, (needs, fn) in terms.items() if all(n in have for n in needs)}
 
 
-def station_moments(df: DataFrame, cols: Sequence[str], keys=KEYS, quartiles=()) -> DataFrame:
-    """Whole-series mean and sample std (and optional exact quartiles) per station."""
+def with_station_moments(df: DataFrame, cols: Sequence[str], keys=KEYS, quartiles=()) -> DataFrame:
+    """df with the whole-series mean and sample std (and exact quartiles) of each station, from one aggregate joined back.
+
+    The hourly series of a station is bounded by its hours.
+    """
     aggs = []
     for c in cols:
         aggs += [F.avg(c).alias(f"_mean_{c}"), deviation(F.col(c)).alias(f"_std_{c}")]
     for c in quartiles:
         aggs += [F.percentile(F.col(c), [0.25, 0.75]).alias(f"_q_{c}")]
-    return df.groupBy(*keys).agg(*aggs)
+    return df.join(df.groupBy(*keys).agg(*aggs), list(keys), "left")
 
 
-def tide_state(df: DataFrame, keys=KEYS, order=ORDER) -> DataFrame:
-    """tide_change, flooding / ebbing flags, level against the station mean and quartiles.
+def _without_moments(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith(("_mean_", "_std_", "_q_"))])
 
-    The quartiles of a station's hourly series come from one grouped aggregate
-    joined back (the hourly series of a station is bounded by its hours).
-    """
-    keys = list(keys)
-    w = W.spec(keys, order)
-    change = F.col("tide_height") - F.lag("tide_height", 1).over(w)
-    stats = station_moments(df, ["tide_height"], keys, quartiles=["tide_height"])
-    out = df.withColumn("tide_change", change).join(stats, keys, "left")
+
+def _tide_state_columns(keys, order) -> dict[str, Column]:
     th = F.col("tide_height")
-    out = out.withColumns({
-        "is_flooding": F.when(F.col("tide_change") > 0, 1).otherwise(0),
-        "is_ebbing": F.when(F.col("tide_change") < 0, 1).otherwise(0),
+    change = th - F.lag(th, 1).over(W.spec(list(keys), order))
+    return {
+        "tide_change": change,
+        "is_flooding": F.when(change > 0, 1).otherwise(0),
+        "is_ebbing": F.when(change < 0, 1).otherwise(0),
         "tide_above_mean": th - F.col("_mean_tide_height"),
         "is_low_tide": F.when(th < F.col("_q_tide_height")[0], 1).otherwise(0),
         "is_high_tide": F.when(th > F.col("_q_tide_height")[1], 1).otherwise(0),
-    })
-    return out.drop("_mean_tide_height", "_std_tide_height", "_q_tide_height")
+    }
+
+
+def tide_state(df: DataFrame, keys=KEYS, order=ORDER) -> DataFrame:
+    """tide_change, flooding / ebbing flags, level against the station mean and quartiles."""
+    out = with_station_moments(df, ["tide_height"], keys, quartiles=["tide_height"])
+    return _without_moments(out.withColumns(_tide_state_columns(keys, order)))
 
 
 def tide_interactions() -> dict[str, Column]:
@@ -114,15 +118,17 @@ def tide_interactions() -> dict[str, Column]:
     }
 
 
+INDEX_COLUMNS = ("water_temp", "nitrate", "ph")
+
+
+def _index_column() -> Column:
+    z = {c: safe_div(F.col(c) - F.col(f"_mean_{c}"), F.col(f"_std_{c}")) for c in INDEX_COLUMNS}
+    return -z["water_temp"] + z["nitrate"] - z["ph"]
+
+
 def upwelling_index(df: DataFrame, keys=KEYS) -> DataFrame:
     """-z(water_temp) + z(nitrate) - z(ph) with whole-series station mean and sample std."""
-    keys = list(keys)
-    cols = ["water_temp", "nitrate", "ph"]
-    stats = station_moments(df, cols, keys)
-    out = df.join(stats, keys, "left")
-    z = {c: safe_div(F.col(c) - F.col(f"_mean_{c}"), F.col(f"_std_{c}")) for c in cols}
-    out = out.withColumn("upwelling_index", -z["water_temp"] + z["nitrate"] - z["ph"])
-    return out.drop(*[f"_mean_{c}" for c in cols], *[f"_std_{c}" for c in cols])
+    return _without_moments(with_station_moments(df, INDEX_COLUMNS, keys).withColumn("upwelling_index", _index_column()))
 
 
 def pier_features(df: DataFrame, keys=KEYS, order=ORDER) -> DataFrame:
@@ -138,15 +144,15 @@ def pier_features(df: DataFrame, keys=KEYS, order=ORDER) -> DataFrame:
 def upwelling_features(df: DataFrame, keys=KEYS, order=ORDER) -> DataFrame:
     """Upwelling feature table (about 250 columns)."""
     parts = ("hour_of_day", "day_of_week", "month", "day_of_year", "is_day", "season")
-    out = df.withColumns(calendar_columns(F.col(order), parts))
+    out = with_station_moments(df, ["tide_height", *INDEX_COLUMNS], keys, quartiles=["tide_height"])
+    out = out.withColumns(calendar_columns(F.col(order), parts))
     out = out.withColumns(cyclic_columns(P.UPWELLING_FEATURES.cyclic, out.columns))
     feats = history_columns(out, P.UPWELLING_FEATURES, keys, order)
     feats.update(W.rolling_anomaly_columns(_present(P.UPWELLING_FEATURES.lag_columns, out), list(keys), order))
     feats.update(upwelling_interactions(out))
-    out = out.withColumns(feats)
-    out = tide_state(out, keys, order)
-    out = upwelling_index(out, keys)
-    return out.withColumns(tide_interactions())
+    feats.update(_tide_state_columns(keys, order))
+    feats["upwelling_index"] = _index_column()
+    return _without_moments(out.withColumns(feats | tide_interactions()))
 
 
 def weather_features(df: DataFrame, keys=KEYS, order=ORDER, target: str | None = "safety_label") -> DataFrame:
@@ -160,9 +166,3 @@ def weather_features(df: DataFrame, keys=KEYS, order=ORDER, target: str | None =
     feats.update(weather_interactions(df))
     feats.update(cyclic_columns(P.WEATHER_FEATURES.cyclic, df.columns))
     return df.withColumns(feats)
-
-
-def feature_names(before: DataFrame, after: DataFrame) -> list[str]:
-    """Columns a feature step added."""
-    have = set(before.columns)
-    return [c for c in after.columns if c not in have]
