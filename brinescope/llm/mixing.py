@@ -1,4 +1,5 @@
-"""Mix sources to target weights: rake token weights to several marginals, then sample documents at those rates.
+"""Mix sources to target weights: rake token weights to several marginals, then sample documents at those rates,
+repeating those of categories that have too few tokens for their target.
 
 Iterative proportional fitting runs on the table of cells (source, language, topic), whose size is that of the
 catalogue of categories and not of the corpus.  Each step scales the cells so that one marginal matches its target.
@@ -117,7 +118,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
 
 
 def sampling_scale(raked: DataFrame, keep: float) -> DataFrame:
-    """One row with the `scale` at which rates of min(1, scale * factor) keep the share `keep` of all tokens.
+    """One row with the `scale` at which chances of min(1, scale * factor) keep the share `keep` of all tokens.
 
     With the n largest factors at rate 1, the kept tokens are a straight line in the scale, and the true curve is the
     lowest of these lines; so the scale is the largest at which a line reaches the wanted number.
@@ -131,35 +132,49 @@ def sampling_scale(raked: DataFrame, keep: float) -> DataFrame:
 
 
 def mixing_rates(docs: DataFrame, temperature: float = 0.7, keep: float = 0.8, seed: int = 17) -> DataFrame:
-    """(doc_id, source, lang, topic, tokens, weight, rate, selected) for every row of docs (doc_id, text, source, lang).
+    """How often the sample holds each row of docs (doc_id, text, source, lang).
 
-    Token weights are raked to tempered shares of source, language and topic, which lifts rare categories.  `rate` is the
-    chance to keep a document, proportional to its weight but 1 at most, as no document is repeated; the rates are
-    calibrated so that the share `keep` of all tokens is expected to stay.  `selected` draws by a hash of doc_id and seed, so a repeated id is
-    kept or left as one.  A null source or language is a category of its own.  Texts without words carry no tokens; they
-    have weight and rate 1 and are kept, as is a row without doc_id.
+    Returns doc_id, source, lang, topic, tokens, weight, rate, selected, expected_copies and copies.  Token weights are
+    raked to tempered shares of source, language and topic, which lifts rare categories.  `expected_copies` is proportional
+    to the weight, so the sample meets these shares; categories with too few tokens for theirs are repeated.  `copies` is
+    that number, rounded up or down by a hash of doc_id and seed, so rows that repeat an id are drawn alike.  `rate` is the
+    chance that a document stays at all, and `selected` says whether it does; documents with the share `keep` of all tokens
+    are expected to stay.
+
+    A null source or language is a category of its own.  Texts without words carry no tokens; they have weight and rate 1
+    and are kept once, as is a row without doc_id.
     """
     described = checkpointed(describe(docs, fit_topics(docs)))
     margins = ["source", "lang", "topic"]
     cells = checkpointed(described.groupBy(*margins).agg(F.sum("tokens").alias("tokens")))
     raked = rake(cells, {c: tempered_targets(cells, c, temperature) for c in margins})
     rates = raked.join(F.broadcast(sampling_scale(raked, keep))).select(
-        *[F.col(c).alias(f"_{c}") for c in margins], F.least(F.lit(1.0), F.col("factor") * F.col("scale")).alias("rate"), "factor")
+        *[F.col(c).alias(f"_{c}") for c in margins], (F.col("factor") * F.col("scale")).alias("expected"), "factor")
     total = cells.agg(F.sum("tokens").alias("all_tokens"))
     match = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in margins]
     known = F.col("tokens") > 0
     draw = F.xxhash64(F.lit(seed), "doc_id") / F.lit(2.0 ** 64) + 0.5
     out = described.join(rates, match[0] & match[1] & match[2], "left").join(F.broadcast(total))
-    rate = F.when(known, F.col("rate")).otherwise(1.0)
+    expected = F.when(known, F.col("expected")).otherwise(1.0)
+    whole = F.floor(expected)
+    copies = whole + (draw < expected - whole).cast("long")
+    copies = F.when(F.col("doc_id").isNull(), 1).otherwise(copies)
     return out.select("doc_id", *margins, "tokens",
                       F.when(known, F.col("factor") * F.col("all_tokens")).otherwise(1.0).alias("weight"),
-                      rate.alias("rate"), (F.col("doc_id").isNull() | (draw < rate)).alias("selected"))
+                      F.least(F.lit(1.0), expected).alias("rate"), (copies > 0).alias("selected"),
+                      expected.alias("expected_copies"), copies.alias("copies"))
 
 
 def sample_to_targets(docs: DataFrame, temperature: float = 0.7, keep: float = 0.8, seed: int = 17) -> DataFrame:
-    """The rows of docs that `mixing_rates` selects, with all their columns."""
-    left = mixing_rates(docs, temperature, keep, seed).where("not selected").select("doc_id").distinct()
-    return docs.join(left, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of docs with all their columns, each as often as `mixing_rates` says.
+
+    Rows that repeat a doc_id all take the smallest number of copies among them; a row without doc_id is kept once.
+    """
+    copies = mixing_rates(docs, temperature, keep, seed).where("doc_id is not null").groupBy(F.col("doc_id").alias("_id")).agg(
+        F.min("copies").alias("_copies")).where("_copies <> 1")
+    times = F.coalesce("_copies", F.lit(1)).cast("int")
+    return docs.join(copies, F.col("doc_id") == F.col("_id"), "left").select(
+        *docs.columns, F.explode(F.array_repeat(F.lit(True), times)).alias("_copy")).drop("_copy")
 
 
 def marginal_report(rates: DataFrame, columns: Sequence[str] = ("source", "lang", "topic")) -> DataFrame:
@@ -167,6 +182,6 @@ def marginal_report(rates: DataFrame, columns: Sequence[str] = ("source", "lang"
     out = None
     for c in columns:
         part = rates.groupBy(F.lit(c).alias("column"), F.col(c).cast("string").alias("category")).agg(
-            F.sum("tokens").alias("tokens"), F.sum(F.col("tokens") * F.col("rate")).alias("expected_tokens"))
+            F.sum("tokens").alias("tokens"), F.sum(F.col("tokens") * F.col("expected_copies")).alias("expected_tokens"))
         out = part if out is None else out.union(part)
     return out

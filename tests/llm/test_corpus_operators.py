@@ -111,6 +111,22 @@ def test_mixing_meets_marginals(docs, empty):
     assert mixing.sample_to_targets(docs).columns == docs.columns and mixing.mixing_rates(empty).count() == 0
 
 
+def test_sample_has_the_target_shares(spark):
+    rng = random.Random(3)
+    rows = [(k, " ".join(rng.choices(WORDS, k=50)), "rare" if k % 50 == 0 else "en", f"s{k % 7 // 5}") for k in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    rates = mixing.mixing_rates(docs).cache()
+    report = mixing.marginal_report(rates).collect()
+    for column in ("source", "lang", "topic"):
+        own = [r for r in report if r.column == column]
+        wanted, got = sum(r.tokens ** 0.7 for r in own), sum(r.expected_tokens for r in own)
+        assert all(r.expected_tokens / got == pytest.approx(r.tokens ** 0.7 / wanted, rel=2e-3) for r in own)
+    sample = mixing.sample_to_targets(docs)
+    drawn = {r.lang: r["count"] for r in sample.groupBy("lang").count().collect()}
+    assert sum(drawn.values()) == rates.agg(F.sum("copies")).first()[0]
+    assert drawn["rare"] / sum(drawn.values()) == pytest.approx(0.02 ** 0.7 / (0.02 ** 0.7 + 0.98 ** 0.7), rel=0.1)
+
+
 def test_personal_data_patterns(spark):
     text = "a.b@c.de x@y 300.1.1.1 1.2.3.4, 4111 1111 1111 1111, +1 (202) 555-0101; 4111111111111112"  # made-up numbers
     docs = spark.createDataFrame([(1, text), (2, None), (3, "é a@b.c")], "doc_id long, text string")
