@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from brinescope.llm.components import checkpointed
 from brinescope.llm.hashing import text_slices, word_hashes
 
-#: Documents that the topic centres are fitted on, the ones with the smallest hash of doc_id.
-TOPIC_SAMPLE = 4_096
 TOPICS = 8
 _DIMENSIONS = 256
+#: Directions are whole numbers of this scale, so their sums do not depend on how documents are spread over tasks.
+_SCALE = 65_535
 
 
 def _word_profile(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -37,48 +37,93 @@ def _word_profile(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _directions(counts: np.ndarray) -> np.ndarray:
     scaled = np.sqrt(counts)
-    return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1e-9)
+    return np.rint(scaled * (_SCALE / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1e-9))).astype(np.uint16)
 
 
-def fit_topics(docs: DataFrame, topics: int = TOPICS, sample: int = TOPIC_SAMPLE) -> np.ndarray:
-    """Topic centres: spherical k-means over the word profiles of at most `sample` documents."""
+def _points(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, _DIMENSIONS).astype(np.float32)
 
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def profiles(docs: DataFrame) -> DataFrame:
+    """(doc_id, source, lang, tokens, profile) of every row of docs; tokens counts words, and a null text has none."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, _ = _word_profile(batch.column(1))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([c.tobytes() for c in counts], pa.binary())], ["key", "counts"])
+            counts, tokens = _word_profile(batch.column(3))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array(tokens.astype(np.int64)), pa.array([d.tobytes() for d in _directions(counts)], pa.binary())],
+                ["doc_id", "source", "lang", "tokens", "profile"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("lang").cast("string"), "text").mapInArrow(
+        run, "doc_id long, source string, lang string, tokens long, profile binary")
+
+
+def _first_centres(points: DataFrame, topics: int) -> np.ndarray:
+    """Profiles drawn one by one, each with a chance in proportion to its distance from the ones before."""
+    centres = np.zeros((0, _DIMENSIONS), np.float32)
+    while len(centres) < topics:
+        def draw(batches: Iterator[pa.RecordBatch], centres: np.ndarray = centres) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                own = _points(batch.column(1))
+                far = 1 - (own @ centres.T).max(axis=1) / _SCALE if len(centres) else np.ones(len(own))
+                chance = (batch.column(0).to_numpy().view(np.uint64) + 0.5) / 2.0 ** 64
+                # The least of exponential waiting times falls on each profile with a chance in proportion to its rate.
+                wait = np.where(far > 1e-4, -np.log(chance) / np.maximum(far, 1e-4), np.inf)
+                at = int(np.argmin(wait))
+                if np.isfinite(wait[at]):
+                    yield pa.RecordBatch.from_arrays([pa.array(wait[at:at + 1]), batch.column(1).slice(at, 1)], ["wait", "profile"])
+
+        seeded = points.select(F.xxhash64(F.lit(len(centres)), "doc_id", "profile").alias("chance"), "profile")
+        best = seeded.mapInArrow(draw, "wait double, profile binary").agg(F.min(F.struct("wait", "profile")).alias("b")).first().b
+        if best is None:
+            break
+        centres = np.vstack([centres, _points(pa.array([bytes(best.profile)])) / np.float32(_SCALE)])
+    return centres
+
+
+def fit_topics(described: DataFrame, topics: int = TOPICS) -> np.ndarray:
+    """Topic centres: spherical k-means over the profiles of all documents that have words.
 
-    ids = docs.select(F.col("doc_id").alias("id")).where("id is not null").distinct().orderBy(F.xxhash64("id"), "id").limit(sample)
-    drawn = docs.join(F.broadcast(ids), F.col("doc_id") == F.col("id")).select(F.xxhash64("doc_id", "text").alias("key"), "text")
-    rows = drawn.mapInArrow(profile, "key long, counts binary").toArrow().sort_by("key").column("counts").to_pylist()
-    if not rows:
+    Each task adds up its profiles by nearest centre, and only the sums of all tasks come back.  Ends when sums come again,
+    which means that no document changes its centre.
+    """
+    points = described.where("tokens > 0").select("doc_id", "profile")
+    centres, seen = _first_centres(points, topics), set()
+    if not len(centres):
         return np.zeros((1, _DIMENSIONS), np.float32)
-    points = _directions(np.frombuffer(b"".join(rows), np.float32).reshape(-1, _DIMENSIONS))
-    centres = points[:1]
-    while len(centres) < min(topics, len(points)):
-        centres = np.vstack([centres, points[np.argmin((points @ centres.T).max(axis=1))]])
-    own = None
     while True:
-        now = np.argmax(points @ centres.T, axis=1)
-        if own is not None and (now == own).all():
+        def add(batches: Iterator[pa.RecordBatch], centres: np.ndarray = centres) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((len(centres), _DIMENSIONS))
+            for batch in batches:
+                own = _points(batch.column(0))
+                member = np.argmax(own @ centres.T, axis=1)
+                sums += np.eye(len(centres))[member].T @ own.astype(np.float64)
+            place = np.flatnonzero(sums)
+            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(sums.ravel()[place].astype(np.int64))], ["place", "total"])
+
+        rows = points.select("profile").mapInArrow(add, "place long, total long").groupBy("place").agg(F.sum("total").alias("total")).toArrow()
+        sums = np.zeros(len(centres) * _DIMENSIONS)
+        sums[rows.column("place").to_numpy()] = rows.column("total").to_numpy()
+        sums = sums.reshape(-1, _DIMENSIONS)
+        if sums.tobytes() in seen:
             return centres
-        own = now
-        moved = np.stack([points[own == k].sum(axis=0) if (own == k).any() else centres[k] for k in range(len(centres))])
-        centres = (moved / np.maximum(np.linalg.norm(moved, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+        seen.add(sums.tobytes())
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(length > 0, sums / np.maximum(length, 1), centres).astype(np.float32)
 
 
-def describe(docs: DataFrame, centres: np.ndarray) -> DataFrame:
-    """(doc_id, source, lang, tokens, topic) of every row of docs; tokens counts words, and a null text has none."""
+def with_topics(described: DataFrame, centres: np.ndarray) -> DataFrame:
+    """(doc_id, source, lang, tokens, topic): the number of the nearest centre in place of the profile."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, tokens = _word_profile(batch.column(3))
-            topic = np.argmax(_directions(counts) @ centres.T, axis=1)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(tokens.astype(np.int64)), pa.array(topic.astype(np.int32))],
+            topic = np.argmax(_points(batch.column(4)) @ centres.T, axis=1)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(topic.astype(np.int32))],
                                              ["doc_id", "source", "lang", "tokens", "topic"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("lang").cast("string"), "text").mapInArrow(
-        run, "doc_id long, source string, lang string, tokens long, topic int")
+    return described.mapInArrow(run, "doc_id long, source string, lang string, tokens long, topic int")
 
 
 def tempered_targets(cells: DataFrame, column: str, temperature: float) -> DataFrame:
@@ -144,7 +189,8 @@ def mixing_rates(docs: DataFrame, temperature: float = 0.7, keep: float = 0.8, s
     A null source or language is a category of its own.  Texts without words carry no tokens; they have weight and rate 1
     and are kept once, as is a row without doc_id.
     """
-    described = checkpointed(describe(docs, fit_topics(docs)))
+    profiled = checkpointed(profiles(docs))
+    described = checkpointed(with_topics(profiled, fit_topics(profiled)))
     margins = ["source", "lang", "topic"]
     cells = checkpointed(described.groupBy(*margins).agg(F.sum("tokens").alias("tokens")))
     raked = rake(cells, {c: tempered_targets(cells, c, temperature) for c in margins})

@@ -127,6 +127,20 @@ def test_sample_has_the_target_shares(spark):
     assert drawn["rare"] / sum(drawn.values()) == pytest.approx(0.02 ** 0.7 / (0.02 ** 0.7 + 0.98 ** 0.7), rel=0.1)
 
 
+def test_topic_centres_are_means_of_all_documents(spark):
+    rng = random.Random(5)
+    rows = [(k, " ".join(rng.choices(WORDS[k % 5 * 80:][:80], k=30))) for k in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'a' source", "'b' lang")
+    described = mixing.profiles(docs).cache()
+    centres = mixing.fit_topics(described, 5)
+    points = np.array([np.frombuffer(r.profile, np.uint16) for r in described.select("profile").collect()], float)
+    own = np.argmax(points @ centres.T, axis=1)
+    for k in range(5):
+        mean = points[own == k].mean(axis=0)
+        assert centres[k] == pytest.approx(mean / np.linalg.norm(mean), abs=1e-5)
+    assert (mixing.fit_topics(described.repartition(7), 5) == centres).all()
+
+
 def test_personal_data_patterns(spark):
     text = "a.b@c.de x@y 300.1.1.1 1.2.3.4, 4111 1111 1111 1111, +1 (202) 555-0101; 4111111111111112"  # made-up numbers
     docs = spark.createDataFrame([(1, text), (2, None), (3, "é a@b.c")], "doc_id long, text string")
