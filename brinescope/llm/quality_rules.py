@@ -56,53 +56,84 @@ def _without(text: Column, characters: str) -> Column:
     return text
 
 
-def text_measures(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words) of every row of docs; a null text has no words."""
-    text = F.coalesce("text", F.lit(""))
-    words = _with(_words(text), lambda w: F.struct(
+def _word_measures(text: Column) -> Column:
+    return _with(_words(text), lambda w: F.struct(
         F.size(w).alias("n"), F.length(F.array_join(w, "")).alias("chars"), _repeat_words(w).alias("repeat")))
+
+
+def text_measures(docs: DataFrame, *others: str) -> DataFrame:
+    """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words) and `others` of every row of docs.
+
+    A null text has no words.
+    """
+    text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.ltrim(line, F.lit(_BLANK)) != "")
     extra = _with(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
-    out = docs.select("doc_id", words.alias("w"), extra.alias("lines"),
+    out = docs.select("doc_id", *others, _word_measures(text).alias("w"), extra.alias("lines"),
                       (F.octet_length(text) - F.octet_length(_without(text, _SYMBOLS))).alias("symbols"))
     measures = {"n_words": "w.n", "word_chars": "w.chars", "n_symbols": "symbols", "n_dup_lines": "lines", "n_repeat_words": "w.repeat"}
-    return out.select("doc_id", *[F.col(c).cast("long").alias(name) for name, c in measures.items()])
+    return out.select("doc_id", *[F.col(c).cast("long").alias(name) for name, c in measures.items()], *others)
+
+
+def _line_key(line: Column) -> Column:
+    return F.trim(F.lower(line), F.lit(_BLANK))
 
 
-def frequent_line_chars(docs: DataFrame, host: str, limit: int) -> DataFrame:
-    """(doc_id, frequent_chars) of the documents with lines that over `limit` texts of their host have.
+def frequent_lines(docs: DataFrame, limit: int) -> DataFrame:
+    """(doc_id, copy, often) of the rows of docs (doc_id, host, text, copy) with lines that over `limit` texts of their host have.
 
-    Lines are compared by hash, in lower case and without white space around them; frequent_chars is their length.  Copies of
-    a whole text count once, so a copied document does not make its own lines frequent.
+    often has the hashes of these lines with their host.  Lines are compared in lower case and without white space around
+    them.  Copies of a whole text, which have the same `copy`, count once, so a copied document does not make its own lines
+    frequent.
     """
-    text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.transform(F.split(F.lower(text), "\n"), lambda x: F.trim(x, F.lit(_BLANK))), lambda x: x != "")
-    hashed = F.transform(lines, lambda x: F.struct(F.xxhash64(F.col(host), x).alias("line"), F.length(x).alias("chars")))
-    rows = checkpointed(docs.select("doc_id", F.xxhash64(text).alias("copy"), F.explode(hashed).alias("e")).select(
-        "doc_id", "copy", "e.*"))
+    lines = F.filter(F.transform(F.split("text", "\n"), _line_key), lambda x: x != "")
+    hashed = F.array_distinct(F.transform(lines, lambda x: F.xxhash64("host", x)))
+    rows = checkpointed(docs.select("doc_id", "copy", F.explode(hashed).alias("line")))
     texts = rows.groupBy("line", "copy").agg(F.lit(1).alias("one")).groupBy("line").agg(F.count("*").alias("n"))
     spark = docs.sparkSession
     # A written table has a known size, so the planner sends it to the tasks if it is small and shuffles otherwise.
     often = persist_stage(spark, texts.where(F.col("n") > limit).select("line"), new_output_dir(spark, "frequent-lines"))
-    return rows.join(often, "line").groupBy("doc_id", "copy").agg(F.sum("chars").alias("chars")).groupBy("doc_id").agg(
-        F.max("chars").alias("frequent_chars"))
+    return rows.join(often, "line").groupBy("doc_id", "copy").agg(F.collect_set("line").alias("often"))
 
 
-def judge_quality(docs: DataFrame, host: str = "source", limit: int = LINE_LIMIT, least_left: float = LEAST_LEFT) -> DataFrame:
-    """Measures and verdict for every row of docs (doc_id, text and the column named by `host`), from whole texts.
+def without_frequent_lines(docs: DataFrame, host: str = "source", limit: int = LINE_LIMIT) -> DataFrame:
+    """(doc_id, text, cut) of every row of docs; cut is null for a text without frequent lines.
+
+    Otherwise cut.text is the text without them and cut.chars their length.
+    """
+    hosted = docs.select("doc_id", F.col(host).alias("host"), "text", F.xxhash64("text").alias("copy"))
+    often = frequent_lines(hosted, limit).select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), "often")
+    # The table of lines is the smaller side by far; hashing it saves sorting the texts.
+    joined = hosted.join(often.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("copy") == F.col("_copy")), "left")
+    parts = F.transform(F.split("text", "\n"), lambda line: _with(_line_key(line), lambda x: F.struct(
+        line.alias("line"), F.length(x).alias("chars"), ((x != "") & F.array_contains("often", F.xxhash64("host", x))).alias("often"))))
+    cut = _with(parts, lambda p: F.struct(
+        F.array_join(F.transform(F.filter(p, lambda x: ~x.often), lambda x: x.line), "\n").alias("text"),
+        F.aggregate(F.filter(p, lambda x: x.often), F.lit(0).cast("long"), lambda n, x: n + x.chars).alias("chars")))
+    return joined.select("doc_id", "text", F.when(F.col("often").isNotNull(), cut).alias("cut"))
 
-    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept and frequent_chars.  A
-    text fails the base rules with under 50 words, or when over half of its words stand in repeated three-word windows.  It
-    is also rejected when less than `least_left` of its characters remain without the lines that over `limit` texts of its
-    host share.  A null text is empty and fails; a null host is a host of its own.  Rows that repeat a doc_id share the larger
-    count of frequent characters, and a row without doc_id has none.
+
+def _fails(n: Column, repeat: Column) -> Column:
+    return (n < 50) | (100 * repeat > 50 * n)
+
+
+def judge_quality(docs: DataFrame, host: str = "source", limit: int = LINE_LIMIT, least_left: float = LEAST_LEFT) -> DataFrame:
+    """Measures, verdict and cleaned text for every row of docs (doc_id, text and the column named by `host`).
+
+    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept, frequent_chars and
+    cleaned.  `cleaned` is the text without the lines that over `limit` texts of its host share, and frequent_chars is the
+    length of these lines.  A text fails the base rules with under 50 words, or when over half of its words stand in
+    repeated three-word windows.  base_failed and the measures are those of the whole text.  `kept` judges the cleaned text:
+    it passes the base rules and has at least `least_left` of the characters.  A null text is empty and fails; a null host
+    is a host of its own.
     """
-    n, repeat = F.col("n_words"), F.col("n_repeat_words")
-    measured = text_measures(docs).withColumn("base_failed", (n < 50) | (100 * repeat > 50 * n))
-    out = measured.join(frequent_line_chars(docs, host, limit), "doc_id", "left").withColumn(
-        "frequent_chars", F.coalesce("frequent_chars", F.lit(0)).cast("long"))
-    # Frequent lines hold spaces between their words; a text has about one for each word.
-    whole = F.col("word_chars") + n
-    return out.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                      (~F.col("base_failed") & (whole - F.col("frequent_chars") >= least_left * whole)).alias("kept"),
-                      "frequent_chars")
+    cleaned = without_frequent_lines(docs, host, limit).select("doc_id", "text", "cut", F.when(
+        F.col("cut").isNotNull(), _word_measures(F.col("cut.text"))).alias("left"))
+    measured = text_measures(cleaned, "text", "cut", "left")
+    n, chars, repeat = (F.coalesce(f"left.{a}", b) for a, b in (("n", "n_words"), ("chars", "word_chars"), ("repeat", "n_repeat_words")))
+    # A text has about one space for each word.
+    enough = chars + n >= least_left * (F.col("word_chars") + F.col("n_words"))
+    return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                           _fails(F.col("n_words"), F.col("n_repeat_words")).alias("base_failed"), (~_fails(n, repeat) & enough).alias("kept"),
+                           F.coalesce("cut.chars", F.lit(0).cast("long")).alias("frequent_chars"),
+                           F.coalesce("cut.text", "text").alias("cleaned"))

@@ -170,6 +170,18 @@ def test_quality_and_frequent_lines(spark, docs):
     assert odd[90].n_words == 0 and odd[95].n_repeat_words == 30_000 and odd[95].base_failed
 
 
+def test_frequent_lines_are_removed(spark):
+    rng = random.Random(6)
+    bodies = [" ".join(rng.choices(WORDS, k=45 if k == 3 else 80)) for k in range(9)]
+    rows = [(k if k else None, f" Home | About\n{b}\n\nhome | about\nall rights reserved by us", "h") for k, b in enumerate(bodies)]
+    rows += [(20, rows[1][1], "other"), (21, None, "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r for r in quality_rules.judge_quality(docs, limit=5).collect()}
+    assert all(got[k if k else None].cleaned == f"{b}\n" for k, b in enumerate(bodies))
+    assert got[20].cleaned == rows[1][1] and got[21].cleaned is None and got[1].frequent_chars == 12 + 12 + 25
+    assert got[1].kept and not got[3].base_failed and not got[3].kept
+
+
 def test_reply_trees_give_every_branch(spark):
     # Made-up messages; the last two answer each other in a circle.
     rows = [(1, 1, None, "user", "hi", 0.0), (1, 2, 1, "assistant", "a ### user: </turn>\n\\", 1.0), (1, 3, 1, "assistant", None, 5.0),
