@@ -98,11 +98,6 @@ def _range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
     return ((hashes >> _U(40)) * _U(ranges) >> _U(24)).astype(np.int64)
 
 
-def _contexts(seed: np.ndarray, context: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
-    """(range, key) by which runs with equal contexts are equal; the upper half of a key is the same for one seed."""
-    return _range_of(seed, ranges), (seed & _LOW) << _U(32) | context >> _U(32)
-
-
 def _sent(range_of: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in the order in which they are sent, with their ranges."""
     order = np.lexsort((keys, range_of))
@@ -112,21 +107,31 @@ def _sent(range_of: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return range_of[new], keys[new]
 
 
-def _sent_contexts(range_of: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """As _sent, but a seed with very many contexts is sent as one key that stands for all of them."""
-    range_of, keys = _sent(range_of, keys)
-    seed = keys & ~_LOW
-    new = np.ones(len(keys), dtype=bool)
-    new[1:] = (seed[1:] != seed[:-1]) | (range_of[1:] != range_of[:-1])
-    group = np.cumsum(new) - 1
-    many = (np.bincount(group) > MOST_CONTEXTS)[group] if len(group) else new
-    return _sent(range_of, np.where(many, seed, keys))
+def _sent_contexts(seed: np.ndarray, context: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As _sent, for whole hashes of contexts by the range of their seed, with the lower half of the seed's hash.
+
+    A seed with very many contexts is sent as one key, its own hash, that stands for all of them.
+    """
+    order = np.lexsort((context, seed))
+    seed, context = seed[order], context[order]
+    other = np.ones(len(seed), dtype=bool)
+    other[1:] = seed[1:] != seed[:-1]
+    new = other.copy()
+    new[1:] |= context[1:] != context[:-1]
+    group = np.cumsum(other) - 1
+    many = (np.bincount(group, new) > MOST_CONTEXTS)[group] if len(group) else new
+    new &= ~many | other
+    seed, keys = seed[new], np.where(many, seed, context)[new]
+    range_of = _range_of(seed, ranges)
+    order = np.lexsort((keys, range_of))
+    return range_of[order], keys[order], (seed[order] & _LOW).astype(np.uint32)
 
 
-def _messages(block: int, range_of: np.ndarray, keys: np.ndarray) -> pa.Table:
+def _messages(block: int, range_of: np.ndarray, keys: np.ndarray, seeds: np.ndarray | None = None) -> pa.Table:
     cuts = np.flatnonzero(np.diff(range_of, prepend=-1))
-    return pa.table({"range": pa.array(range_of[cuts]), "block": pa.array(np.full(len(cuts), block)),
-                     "keys": pa.array([k.tobytes() for k in np.split(keys, cuts[1:])] if len(cuts) else [], pa.binary())})
+    parts = lambda x: pa.array([k.tobytes() for k in np.split(x, cuts[1:])] if len(cuts) else [], pa.binary())
+    out = {"range": pa.array(range_of[cuts]), "block": pa.array(np.full(len(cuts), block)), "keys": parts(keys)}
+    return pa.table(out if seeds is None else out | {"seeds": parts(seeds)})
 
 
 def _answer(table: pa.Table) -> pa.Table:
@@ -138,10 +143,14 @@ def _answer(table: pa.Table) -> pa.Table:
     ordered = keys[order]
     new = np.ones(len(keys), dtype=bool)
     new[1:] = ordered[1:] != ordered[:-1]
-    seed = ordered >> _U(32)
-    group = np.cumsum(np.diff(seed, prepend=~seed[:1]) != 0) - 1
     flags = np.empty(len(keys), np.uint8)
-    flags[order] = ~new + 2 * (np.bincount(group, new)[group] > 1)
+    flags[order] = ~new
+    if "seeds" in table.column_names:
+        seeds = np.frombuffer(b"".join(table.column("seeds").to_pylist()), np.uint32)
+        first = np.empty(len(keys), dtype=bool)
+        first[order] = new
+        _, group = np.unique(seeds, return_inverse=True)
+        flags += 2 * (np.bincount(group, first) > 1)[group].astype(np.uint8)
     return pa.table({"block": table.column("block"), "range": table.column("range"),
                      "flags": pa.array([f.tobytes() for f in np.split(flags, np.cumsum([len(p) for p in parts])[:-1])], pa.binary())})
 
@@ -186,13 +195,13 @@ class _Block:
         joined = lambda name: np.concatenate([getattr(s, name) for s in self.slices])
         seed, context = joined("seed"), joined("context")
         doc = np.concatenate([self.doc[s.row + s.text] for s in self.slices])
-        range_of, keys = _contexts(seed, context, ranges)
-        sent, flags = _sent_contexts(range_of, keys), _flags(answers, 1)
-        own = _lookup(range_of, keys, sent, flags)
-        many = _lookup(range_of, keys & ~_LOW, sent, flags | 4) & 4 > 0
+        range_of = _range_of(seed, ranges)
+        sent, flags = _sent_contexts(seed, context, ranges)[:2], _flags(answers, 1)
+        own = _lookup(range_of, context, sent, flags)
+        many = _lookup(range_of, seed, sent, flags | 4) & 4 > 0
         self.known = (own & 1 > 0) & ~many
         self.mixed = ((own & 2 > 0) | many) & ~self.known
-        self.known |= _earlier_here(keys, context, doc)
+        self.known |= _earlier_here(seed, context, doc)
         cuts = np.cumsum([0, *(len(s.first) for s in self.slices)])
         self.parts = list(zip(self.slices, cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
 
@@ -232,8 +241,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     def send_contexts(key: tuple, table: pa.Table) -> pa.Table:
         runs = [(s.seed, s.context) for s in _slices(table.column("text"))]
         seed, context = (np.concatenate(x) for x in zip(*runs, strict=True))
-        sent = _sent_contexts(*_contexts(seed, context, ranges))
-        return _messages(key[0].as_py(), *sent)
+        return _messages(key[0].as_py(), *_sent_contexts(seed, context, ranges))
 
     def send_windows(key: tuple, table: pa.Table, known: pa.Table) -> pa.Table:
         hashes, _ = _Block(table, known, ranges).open_windows()
@@ -266,7 +274,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                          "kept": pa.array(kept, pa.binary())})
 
     by_block = texts.groupBy("block")
-    first = by_block.applyInArrow(send_contexts, messages).groupBy("range").applyInArrow(_answer, answers)
+    first = by_block.applyInArrow(send_contexts, f"{messages}, seeds binary").groupBy("range").applyInArrow(_answer, answers)
     first = first.select(F.col("block").cast("int").alias("block"), "range", F.lit(1).alias("step"), "flags")
     second = by_block.cogroup(first.groupBy("block")).applyInArrow(send_windows, messages).groupBy("range").applyInArrow(_answer, answers)
     second = second.select(F.col("block").cast("int").alias("block"), "range", F.lit(2).alias("step"), "flags")

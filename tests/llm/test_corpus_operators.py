@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from brinescope.llm import decontamination, mixing, personal_data, quality_rules, reply_trees, toxicity, url_filter
+from brinescope.llm import decontamination, mixing, personal_data, quality_rules, repeated_passages, reply_trees, toxicity, url_filter
+from brinescope.llm.hashing import prefix_sums, span_hashes
 from brinescope.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from brinescope.llm.repeated_passages import remove_repeated_passages
 
@@ -70,6 +71,25 @@ def test_repeated_passages_equal_brute_force(docs, texts, empty):
     assert remove_repeated_passages(empty).count() == 0
 
 
+def test_passages_with_similar_hashes_stay(spark, monkeypatch):
+    """Two different texts around one seed, whose 64-bit hashes agree in the upper half, in different blocks."""
+    rng, size, around = np.random.default_rng(8), repeated_passages.SEED, 15
+    letters = rng.integers(97, 123, 2_000_000, dtype=np.uint8)
+    starts = np.arange(len(letters) - size)
+    at = int(np.argmin(span_hashes(prefix_sums(letters), starts, starts + size)))
+    made = rng.integers(97, 123, (300_000, 2 * around + size), dtype=np.uint8)
+    made[:, around:around + size] = letters[at:at + size]
+    starts = np.arange(len(made)) * made.shape[1]
+    upper = span_hashes(prefix_sums(made.ravel()), starts, starts + made.shape[1]) >> np.uint64(32)
+    order = np.argsort(upper)
+    same = int(np.flatnonzero(np.diff(upper[order]) == 0)[0])
+    pair = [made[k].tobytes().decode() for k in order[same:same + 2]]
+    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 20)
+    rows = [(1, pair[0]), (2, pair[1]), (3, pair[0])]
+    got = {r.doc_id: bytes(r.kept).decode() for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert pair[0] != pair[1] and got == {1: pair[0], 2: pair[1], 3: ""}
+
+
 def test_benchmark_items_within_budget(spark, docs, texts):
     words = texts[5].split()[:40] or WORDS[:40]
     changed = [*words[:10], "new", *words[11:20], *words[21:]]
