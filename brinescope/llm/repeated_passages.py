@@ -1,10 +1,10 @@
-"""Remove passages that earlier documents hold already, by sampled suffixes and induction.
+"""Remove passages that earlier documents hold already, by matching fingerprints of windows.
 
-Two equal strings of LENGTH bytes are two suffixes with a common prefix of at least that length.  Ordering all suffixes of a
-corpus takes many times its size on disk, so only a sample is ordered: the suffix at the smallest seed (a short string, by
-hash) of each window of LENGTH bytes.  Equal windows have equal samples, and all others follow from these in two steps.
+Two documents share a passage if they share a window of LENGTH bytes.  Sending a hash for every window would take many times
+the size of the corpus, so windows are grouped by their seed: the short string in a window that has the smallest hash.  Equal
+windows have equal seeds.
 
-1. Each sampled suffix is compared together with all windows it stands for, as one string, its context.  Inside a shared
+1. Neighbouring windows with the same seed are compared as one string, their context, by its 64-bit hash.  Inside a shared
    passage the contexts agree, and one comparison settles all their windows.
 2. Only where a seed has different contexts, at the ends of passages and by chance, each window is compared by itself.
 
@@ -42,7 +42,7 @@ _LOW = _U(0xFFFFFFFF)
 
 @dataclass
 class _Slice:
-    """Windows of some whole texts, in runs that share a sampled suffix: windows first .. last of document `row`."""
+    """Windows of some whole texts, in runs that share a seed: windows first .. last of document `row`."""
 
     row: int
     offsets: np.ndarray
