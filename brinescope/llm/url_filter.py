@@ -47,13 +47,15 @@ def url_path(url: Column) -> Column:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """Distinct (src, dst) between hosts: absolute links in a page's html, and both ways between a host and its parent.
+    """Distinct (src, dst) between hosts: links in a page's html that name a host, and both ways between a host and its parent.
+
+    A link names a host with a scheme before it or without one, as in //host/path.
 
     A subdomain and the domain above it are run by one party, so trust passes between them.  Top-level domains are no host.
     """
     host = url_host(F.col("url"))
     targets = F.array_distinct(F.regexp_extract_all(
-        "html", F.lit(r"""(?i)href\s*=\s*["']?[a-z][a-z0-9+.-]*://([^/?#"'\s>]+)"""), 1))
+        "html", F.lit(r"""(?i)href\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""), 1))
     linked = pages.select(host.alias("src"), F.explode(targets).alias("dst")).withColumn("dst", F.translate("dst", _UPPER, _LOWER))
     hosts = pages.select(host.alias("src")).union(linked.select("dst")).distinct()
     labels = F.split("src", r"\.")

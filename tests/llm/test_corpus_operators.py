@@ -180,6 +180,12 @@ def test_urls_follow_rules_then_trust(spark):
     assert got[2] == ("friend.org", "/b", None, "allow") and got[4][3] == "block" and got[5] == got[6] == ("", "", None, "allow")
 
 
+def test_links_without_scheme_lead_to_hosts(spark):
+    html = '<a href="//Other.org/x"><a href=//third.org><a href="/own//path"><a href="https://last.org?q">'
+    pages = spark.createDataFrame([("http://here.org/", html)], "url string, html string")
+    assert {tuple(r) for r in url_filter.host_links(pages).collect()} == {("here.org", f"{h}.org") for h in ("other", "third", "last")}
+
+
 def test_quality_and_frequent_lines(spark, docs):
     rng = random.Random(1)
     menu = " ".join(f"menu{k}" for k in range(60))
