@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from brinescope.llm import (
     decontamination,
+    lexical_search,
     mixing,
     near_duplicates,
     personal_data,
     quality_rules,
     repeated_passages,
     token_shards,
+    top_products,
     toxicity,
     url_filter,
 )
@@ -103,3 +105,13 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector the ten others with the largest inner products."""
+    return top_products.top_products(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item the ten documents that a lexical search ranks highest."""
+    return lexical_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
