@@ -38,6 +38,11 @@ def history_columns(df: DataFrame, spec: P.FeatureSpec, keys=KEYS, order=ORDER,
     return out
 
 
+def _reach(spec: P.FeatureSpec, *others: int) -> int:
+    """How many earlier rows the columns of a spec look back on."""
+    return max(*spec.lags, *spec.windows, *spec.std_windows, *spec.diffs, *others)
+
+
 def pier_interactions(df: DataFrame) -> dict[str, Column]:
     c = F.col
     return {
@@ -135,10 +140,8 @@ def pier_features(df: DataFrame, keys=KEYS, order=ORDER) -> DataFrame:
     """Pier feature table: calendar parts, weekend flag, history, interactions, cyclic time."""
     cal = calendar_columns(F.col(order), ("hour_of_day", "day_of_week", "month", "day_of_year", "is_weekend"))
     out = df.withColumns(cal)
-    feats = history_columns(out, P.PIER_FEATURES, keys, order)
-    feats.update(pier_interactions(out))
-    feats.update(cyclic_columns(P.PIER_FEATURES.cyclic, out.columns))
-    return out.withColumns(feats)
+    made = W.over_blocks(out, keys, order, _reach(P.PIER_FEATURES), lambda part: history_columns(out, P.PIER_FEATURES, part, order))
+    return made.withColumns(pier_interactions(out) | cyclic_columns(P.PIER_FEATURES.cyclic, out.columns))
 
 
 def upwelling_features(df: DataFrame, keys=KEYS, order=ORDER) -> DataFrame:
@@ -147,22 +150,27 @@ def upwelling_features(df: DataFrame, keys=KEYS, order=ORDER) -> DataFrame:
     out = with_station_moments(df, ["tide_height", *INDEX_COLUMNS], keys, quartiles=["tide_height"])
     out = out.withColumns(calendar_columns(F.col(order), parts))
     out = out.withColumns(cyclic_columns(P.UPWELLING_FEATURES.cyclic, out.columns))
-    feats = history_columns(out, P.UPWELLING_FEATURES, keys, order)
-    feats.update(W.rolling_anomaly_columns(_present(P.UPWELLING_FEATURES.lag_columns, out), list(keys), order))
-    feats.update(upwelling_interactions(out))
-    feats.update(_tide_state_columns(keys, order))
-    feats["upwelling_index"] = _index_column()
-    return _without_moments(out.withColumns(feats | tide_interactions()))
+
+    def history(part: list[str]) -> dict[str, Column]:
+        anomalies = W.rolling_anomaly_columns(_present(P.UPWELLING_FEATURES.lag_columns, out), part, order)
+        return history_columns(out, P.UPWELLING_FEATURES, part, order) | anomalies | _tide_state_columns(part, order)
+
+    made = W.over_blocks(out, keys, order, _reach(P.UPWELLING_FEATURES, 24), history)
+    feats = upwelling_interactions(out) | tide_interactions() | {"upwelling_index": _index_column()}
+    return _without_moments(made.withColumns(feats))
 
 
 def weather_features(df: DataFrame, keys=KEYS, order=ORDER, target: str | None = "safety_label") -> DataFrame:
     """Weather-driven feature table: history, rain accumulation, days since rain, interactions, cyclic time."""
     keys = list(keys)
     exclude = (target,) if target else ()
-    feats = history_columns(df, P.WEATHER_FEATURES, keys, order, exclude)
-    if "rain_accumulation" in df.columns:
-        feats.update(W.rolling_sum_columns("rain_accumulation", (24, 48, 168), keys, order, "rain_cumulative"))
-        feats.update(W.days_since_event(F.col("rain_accumulation") > 10, keys, order))
-    feats.update(weather_interactions(df))
-    feats.update(cyclic_columns(P.WEATHER_FEATURES.cyclic, df.columns))
-    return df.withColumns(feats)
+    rain, sums = "rain_accumulation" in df.columns, (24, 48, 168)
+
+    def history(part: list[str]) -> dict[str, Column]:
+        out = history_columns(df, P.WEATHER_FEATURES, part, order, exclude)
+        return out | (W.rolling_sum_columns("rain_accumulation", sums, part, order, "rain_cumulative") if rain else {})
+
+    # The latest rain can lie any number of rows back, so it is looked up on the whole series.
+    since = W.days_since_event(F.col("rain_accumulation") > 10, keys, order) if rain else {}
+    made = W.over_blocks(df.withColumns(since) if since else df, keys, order, _reach(P.WEATHER_FEATURES, *sums), history)
+    return made.withColumns(weather_interactions(df) | cyclic_columns(P.WEATHER_FEATURES.cyclic, df.columns))

@@ -1,29 +1,29 @@
 """Per-station models: time split, scaling, class weights, classifiers, clustering, projection.
 
 All stations train in one distributed plan: scaling statistics, class weights,
-Gaussian naive Bayes and the covariance for PCA are grouped aggregates; logistic
-regression and k-means iterate inside a grouped function.  A group is the hourly
-series of one station, which its hours bound (8,760 rows a year) however dense the
-raw feed is.  Only random forests take one distributed pyspark.ml fit per station.
+Gaussian naive Bayes and the covariance for PCA are grouped aggregates.  Forests and
+logistic regression are fitted in tasks on bounded samples, k-means on summaries of
+blocks of points, so no task holds a whole series.
 """
 
 from __future__ import annotations
 
 import math
-import os
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brinescope.functions.stats import deviation
+from brinescope.operators import training
+from brinescope.operators.clusters import lloyd, spread_centers, summarize
+from brinescope.operators.forests import apply_forests, fit_forests, importance
+from brinescope.session import spread
+from brinescope.sources.sinks import persist_stage
 
 LABEL = "safety_label"
 CLASSES = (0, 1, 2)
@@ -145,138 +145,62 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, classes: int,
     return coef
 
 
-def logistic_regression(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """Multinomial logistic regression for every station: fit on split == 'train', predict split == 'test'.
+def logistic_models(train: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """(keys, classes, coef): a fitted model for each group of training rows; coef lists the classes' values feature by feature.
 
-    Classes weigh the same in sum.  A prediction is always a class of the station's training rows; a station with one
-    class predicts that class, one without training rows predicts nothing.  Features must be scaled and not NULL.
-    Returns (keys, hour, safety_label, prediction).
+    Classes weigh the same in sum.  Features must be scaled; rows without label are left out.  A model is fitted on at most
+    about 65,536 rows, drawn evenly from a longer series.
     """
     keys, features = list(keys), list(features)
-    kept = [*keys, "hour", LABEL]
-
-    def fit_and_predict(rows: pa.Table) -> pa.Table:
-        x = np.column_stack([rows.column(f"_x{i}").to_numpy() for i in range(len(features))])
-        train = rows.column("_train").to_numpy()
-        test = rows.select(kept).filter(pa.array(~train))
-        if not train.any():
-            return test.slice(0, 0).append_column("prediction", pa.array([], pa.int32()))
-        classes, y, counts = np.unique(rows.column(LABEL).to_numpy()[train], return_inverse=True, return_counts=True)
-        found = np.zeros(test.num_rows, np.int64)
+    rows = training.with_inputs(train.where(F.col(LABEL).isNotNull()), features).select(*keys, F.col(LABEL).cast("int").alias("_y"), "_x")
+    schema = T.StructType([*[train.schema[k] for k in keys], T.StructField("classes", T.ArrayType(T.IntegerType())),
+                           T.StructField("coef", T.ArrayType(T.DoubleType()))])
+
+    def fit(part: pa.Table) -> pa.Table:
+        x = training.matrix(part.column("_x"), len(features))
+        classes, y, counts = np.unique(part.column("_y").to_numpy(), return_inverse=True, return_counts=True)
+        coef = np.zeros((len(features) + 1, len(classes)))
         if len(classes) > 1:
-            fitted = x[train]
-            varies = fitted.min(axis=0) < fitted.max(axis=0)
-            coef = fit_logistic(fitted[:, varies], y, (len(y) / (len(classes) * counts))[y], len(classes))
-            found = _class_odds(x[~train][:, varies], coef).argmax(axis=1)
-        return test.append_column("prediction", pa.array(classes[found].astype(np.int32)))
-
-    inputs = df.where(F.col(LABEL).isNotNull()).select(
-        *kept, (F.col("split") == "train").alias("_train"),
-        *[F.col(c).cast("float").alias(f"_x{i}") for i, c in enumerate(features)])
-    schema = T.StructType([*[df.schema[c] for c in kept], T.StructField("prediction", T.IntegerType())])
-    return inputs.groupBy(*keys).applyInArrow(fit_and_predict, schema)
-
-
-# ---------------------------------------------------------------- random forests, one distributed fit per station
-
-# Stations fitted at the same time.  Each fit is a chain of small distributed
-# jobs; running several side by side keeps the cluster busy between them.
-CONCURRENT_FITS = 8
-# Rows of a task of one fit.
-FIT_ROWS = 4_096
-
-
-def _for_each_station(classes: dict[tuple, list], fit: Callable[[tuple, list], object]) -> list:
-    """Run fit(station, its classes) for every station, several at once; results in station order."""
-    with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
-        return list(pool.map(fit, classes, classes.values()))
+            varies = np.append(x.min(axis=0) < x.max(axis=0), True)
+            coef[varies] = fit_logistic(x[:, varies[:-1]], y, (len(y) / (len(classes) * counts))[y], len(classes))
+        out = part.select(keys).slice(0, 1).append_column("classes", pa.array([classes], pa.list_(pa.int32())))
+        return out.append_column("coef", pa.array([coef.ravel()], pa.list_(pa.float64())))
 
+    return training.samples(rows, keys, 1, training.MOST_ROWS).groupBy(*keys, "sample").applyInArrow(fit, schema)
 
-def _station_classes(train: DataFrame, keys: Sequence[str]) -> dict[tuple, list]:
-    """The classes of each station with their count and weight: at most three rows for each station of the catalogue."""
-    out: dict[tuple, list] = {}
-    for r in class_weights(train.where(F.col(LABEL).isNotNull()), keys).orderBy(*keys, LABEL).collect():
-        out.setdefault(tuple(r[k] for k in keys), []).append(r)
-    return out
-
-
-def _where_keys(df: DataFrame, keys: Sequence[str], values: tuple) -> DataFrame:
-    cond = F.lit(True)
-    for k, v in zip(keys, values):
-        cond = cond & (F.col(k) == F.lit(v))
-    return df.where(cond)
 
+def logistic_regression(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """Multinomial logistic regression for every station: fit on split == 'train', predict split == 'test'.
 
-def _fit_forest(train: DataFrame, features: Sequence[str], classes: list, weighted: bool, trees: int = 100,
-                depth: int = 10) -> RandomForestClassificationModel:
-    """A forest over one station's rows; its class i is the i-th of `classes`."""
-    label = F.col(LABEL)
-    place = F.array_position(F.array(*[F.lit(c[LABEL]) for c in classes]), label) - 1
-    weight = F.element_at(F.array(*[F.lit(float(c["weight"] if weighted else 1)) for c in classes]), (place + 1).cast("int"))
-    rows = train.where(label.isNotNull()).withColumns({"_y": place.cast("double"), "_weight": weight})
-    parts = 1 + sum(c["count"] for c in classes) // FIT_ROWS
-    vectors = _assembler(features).transform(rows).select("_features", "_y", "_weight").repartition(parts).persist()
-    try:
-        return RandomForestClassifier(featuresCol="_features", labelCol="_y", weightCol="_weight", numTrees=trees,
-                                      maxDepth=depth, featureSubsetStrategy="sqrt", seed=SEED).fit(vectors)
-    finally:
-        vectors.unpersist()
+    A prediction is always a class of the station's training rows; a station with one class predicts that class, one without
+    training rows predicts nothing.  Features must be scaled.  Returns (keys, hour, safety_label, prediction).
+    """
+    def score(x: np.ndarray, fitted: pa.Table) -> np.ndarray:
+        classes, coef = (np.array(fitted.column(c)[0].as_py()) for c in ("classes", "coef"))
+        return classes[_class_odds(x, coef.reshape(-1, len(classes))).argmax(axis=1)].astype(np.int32)
 
+    models = logistic_models(df.where(F.col("split") == "train"), keys, features)
+    test = training.with_inputs(df.where((F.col("split") == "test") & F.col(LABEL).isNotNull()), features)
+    return training.predict(test.select(*keys, "hour", LABEL, "_x"), models, keys, ["hour", LABEL], score, len(features))
 
-def _assembler(features: Sequence[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
 
+# ---------------------------------------------------------------- random forests
 
 def random_forest(df: DataFrame, keys: Sequence[str], features: Sequence[str], path: str) -> DataFrame:
     """A balanced forest per station: fit on split == 'train', predict split == 'test'.
 
-    Each station's predictions are written below path as soon as its forest is fitted, so no plan spans all stations.
-    A prediction is always a class of the station's training rows.  Returns (keys, hour, safety_label, prediction).
-    """
-    keys = list(keys)
-    schema = T.StructType([*[df.schema[c] for c in [*keys, "hour", LABEL]], T.StructField("prediction", T.IntegerType())])
-
-    def fit_one(station: tuple, classes: list) -> str:
-        rows = _where_keys(df, keys, station)
-        test = rows.where(F.col("split") == "test")
-        found = F.lit(classes[0][LABEL])
-        if len(classes) > 1:
-            model = _fit_forest(rows.where(F.col("split") == "train"), features, classes, weighted=True)
-            test = model.transform(_assembler(features).transform(test))
-            found = F.element_at(F.array(*[F.lit(c[LABEL]) for c in classes]), F.col("prediction").cast("int") + 1)
-        folder = os.path.join(path, *[f"{k}={v}" for k, v in zip(keys, station)])
-        test.select("hour", LABEL, found.cast("int").alias("prediction")).write.parquet(folder)
-        return folder
-
-    written = _for_each_station(_station_classes(df.where(F.col("split") == "train"), keys), fit_one)
-    if not written:
-        return df.sparkSession.createDataFrame([], schema)
-    return df.sparkSession.read.schema(schema).parquet(path).select(*schema.names)
-
-
-def forest_importance(df: DataFrame, keys: Sequence[str], features: Sequence[str], trees: int = 100,
-                      depth: int = 10) -> DataFrame:
-    """Unweighted forest per station on all rows (NULL = 0); impurity importances, ranked.
-
-    Where no split lowers the impurity, as at a station with one class, all features share equally.
+    The forests are written to path, one row for each tree, and can be applied to other rows with `apply_forests`.  A
+    prediction is always a class of the station's training rows; a station without such rows predicts nothing.  Returns
+    (keys, hour, safety_label, prediction).
     """
-    keys = list(keys)
-    filled = df.na.fill(0.0, list(features)).na.fill(0, list(features))
+    grown = fit_forests(df.where(F.col("split") == "train"), keys, LABEL, features, balanced=True)
+    forests = persist_stage(df.sparkSession, grown, path)
+    return apply_forests(df.where(F.col("split") == "test"), forests, keys, ["hour", LABEL], features)
 
-    def fit_one(station: tuple, classes: list) -> list[tuple]:
-        shares = np.zeros(len(features))
-        if len(classes) > 1:
-            shares = _fit_forest(_where_keys(filled, keys, station), features, classes, False, trees, depth).featureImportances.toArray()
-        if not shares.any():
-            shares = np.full(len(features), 1 / len(features))
-        return [(*station, f, float(v)) for f, v in zip(features, shares)]
 
-    rows = [r for part in _for_each_station(_station_classes(filled, keys), fit_one) for r in part]
-    schema = T.StructType([*[df.schema[k] for k in keys], T.StructField("feature", T.StringType()),
-                           T.StructField("importance", T.DoubleType())])
-    out = df.sparkSession.createDataFrame(rows, schema)
-    w = Window.partitionBy(*keys).orderBy(F.col("importance").desc(), F.col("feature"))
-    return out.withColumn("rank", F.row_number().over(w))
+def forest_importance(df: DataFrame, keys: Sequence[str], features: Sequence[str], trees: int = 100, depth: int = 10) -> DataFrame:
+    """Impurity importances of an unweighted forest per station on all rows (NULL = 0), ranked."""
+    return importance(fit_forests(df, keys, LABEL, features, balanced=False, trees=trees, depth=depth), keys, features)
 
 
 # ---------------------------------------------------------------- Gaussian naive Bayes (aggregates)
@@ -349,38 +273,35 @@ def metrics(pred: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 # ---------------------------------------------------------------- k-means
 
-def _spread_centers(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """Up to k of the points, each drawn with a chance in proportion to its squared distance from those drawn before."""
-    chosen = [x[rng.integers(len(x))]]
-    far = ((x - chosen[0]) ** 2).sum(axis=1)
-    while len(chosen) < k and far.any():
-        chosen.append(x[rng.choice(len(x), p=far / far.sum())])
-        far = np.minimum(far, ((x - chosen[-1]) ** 2).sum(axis=1))
-    return np.array(chosen)
-
-
-def _lloyd(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Centres with their point counts and squared distances, once no further step lowers the total distance."""
-    length, lowest = (x ** 2).sum(axis=1), np.inf
-    while True:
-        apart = length[:, None] - 2 * (x @ centers.T) + (centers ** 2).sum(axis=1)
-        nearest = apart.argmin(axis=1)
-        apart = np.maximum(apart[np.arange(len(x)), nearest], 0)
-        if not apart.sum() < lowest:
-            return settled
-        lowest = apart.sum()
-        size = np.bincount(nearest, minlength=len(centers))
-        settled = centers, size, np.bincount(nearest, apart, len(centers))
-        sums = np.column_stack([np.bincount(nearest, v, len(centers)) for v in x.T])
-        centers = np.where(size[:, None] > 0, sums / np.maximum(size, 1)[:, None], centers)
+#: Points that a task summarises at a time, and the most groups it makes of them.
+SUMMARY_POINTS, SUMMARY_GROUPS = 8_192, 2_048
+
+
+def summaries(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(keys, x, weight, spread): the points (keys, hour, x) of each station as groups of nearby ones.
+
+    A station's points are dealt over blocks, so a long series spreads over tasks.
+    """
+    keys = list(keys)
+    schema = T.StructType([*[points.schema[c] for c in [*keys, "x"]], T.StructField("weight", T.DoubleType()), T.StructField("spread", T.DoubleType())])
+
+    def run(group: tuple, part: pa.Table) -> pa.Table:
+        x = np.array(part.column("x").to_pylist())
+        means, weight, spread = summarize(x, SUMMARY_GROUPS, np.random.default_rng((SEED, group[-1].as_py())))
+        names = [pa.array([k.as_py()] * len(means), k.type) for k in group[:-1]]
+        return pa.table([*names, pa.array(list(means), pa.list_(pa.float64())), weight, spread], schema.names)
+
+    blocks = points.groupBy(*keys).agg(F.ceil(F.count("*") / SUMMARY_POINTS).cast("int").alias("_blocks"))
+    dealt = points.join(blocks, keys).select(*keys, "x", F.pmod(F.xxhash64("hour"), "_blocks").cast("int").alias("_block"))
+    return dealt.groupBy(*keys, "_block").applyInArrow(run, schema)
 
 
 def kmeans_runs(points: DataFrame, keys: Sequence[str], starts: dict[int, int]) -> DataFrame:
     """Lloyd's algorithm for every station, k and start at once.
 
-    points holds (keys, hour, x array<double>); starts maps k to the number of random starts.  Every station and k is a
-    group of its own, run to the end in one task, so nothing passes through the driver.  An empty cluster keeps its
-    centre; a station with fewer different points than k has fewer clusters.
+    points holds (keys, hour, x array<double>); starts maps k to the number of random starts.  Runs work on summaries of the
+    points, which are exact for a station with few different points; sse is that of all its points.  An empty cluster keeps
+    its centre; a station with fewer different points than k has fewer clusters.
     Returns (keys, k, start, cluster, center, size, sse).
     """
     keys = list(keys)
@@ -389,14 +310,17 @@ def kmeans_runs(points: DataFrame, keys: Sequence[str], starts: dict[int, int])
                            T.StructField("sse", T.DoubleType())])
 
     def run(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        x, k, out = np.stack(rows.sort_values("hour")["x"]), int(group[-1]), []
+        x, k, out = np.stack(rows["x"]), int(group[-1]), []
+        order = np.lexsort(x.T)
+        x, weight, spread = x[order], rows["weight"].to_numpy()[order], rows["spread"].to_numpy()[order]
         for start in range(starts[k]):
-            centers, size, sse = _lloyd(x, _spread_centers(x, k, np.random.default_rng((SEED, k, start))))
-            out += [(*group, start, j, centers[j].tolist(), size[j], sse[j]) for j in range(len(centers))]
+            first = spread_centers(x, weight, k, np.random.default_rng((SEED, k, start)))
+            centers, size, sse = lloyd(x, weight, spread, first)
+            out += [(*group, start, j, centers[j].tolist(), round(size[j]), sse[j]) for j in range(len(centers))]
         return pd.DataFrame(out, columns=schema.names)
 
     each_k = F.explode(F.array(*[F.lit(k) for k in sorted(starts)])).alias("k")
-    return points.select(*keys, "hour", "x", each_k).groupBy(*keys, "k").applyInPandas(run, schema)
+    return spread(summaries(points, keys).select("*", each_k), *keys, "k").groupBy(*keys, "k").applyInPandas(run, schema)
 
 
 def _explode_runs(points: DataFrame, runs: DataFrame, keys) -> DataFrame:

@@ -7,12 +7,13 @@ so a whole feature set is planned as one sort and one Window operator per spec.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brinescope.functions.stats import safe_div
+from brinescope.session import spread
 
 
 def spec(keys: Sequence[str], order: str):
@@ -24,6 +25,25 @@ def trailing(keys: Sequence[str], order: str, n: int):
     return spec(keys, order).rowsBetween(-(n - 1), 0)
 
 
+#: Rows of a series whose windows a task works out at a time.
+BLOCK_ROWS = 2_048
+
+
+def over_blocks(df: DataFrame, keys: Sequence[str], order: str, reach: int, columns: Callable[[list[str]], dict[str, Column]]) -> DataFrame:
+    """df with the window columns that columns(partition keys) makes, worked out for blocks of each series at once.
+
+    A block of rows in time order begins with the last `reach` rows before it, so frames that look back no further hold the
+    same rows as on the whole series.  These repeated rows are left out afterwards.
+    """
+    keys, size = list(keys), max(BLOCK_ROWS, reach)
+    place = F.row_number().over(spec(keys, order)) - 1
+    block, last = F.floor(F.col("_place") / size), F.col("_place") % size >= size - reach
+    blocks = F.explode(F.when(last, F.array(block, block + 1)).otherwise(F.array(block))).alias("_block")
+    dealt = spread(df.withColumn("_place", place).select("*", blocks), *keys, "_block")
+    made = dealt.withColumns(columns([*keys, "_block"]))
+    return made.where(F.col("_block") == block).drop("_block", "_place")
+
+
 def lag_columns(cols: Sequence[str], lags: Sequence[int], keys, order) -> dict[str, Column]:
     w = spec(keys, order)
     return {f"{c}_lag_{n}h": F.lag(F.col(c), n).over(w) for c in cols for n in lags}

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: UTC instants, adaptive execution for skewed keys.
 REQUIRED_CONF = {
@@ -68,3 +68,12 @@ def work_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared work folder for one run of a job."""
     return os.path.join(work_dir(spark), "outputs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """df dealt by keys over four times the session's shuffle partitions.
+
+    For steps that take long over few bytes, such as fitting models: adaptive execution merges partitions by size, and would
+    leave such a step to a few tasks.  Many small tasks even out keys that take longer than others.
+    """
+    return df.repartition(4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
