@@ -7,6 +7,8 @@ catalogue of categories and not of the corpus.  Each step scales the cells so th
 
 from __future__ import annotations
 
+import math
+import warnings
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -16,11 +18,14 @@ from pyspark.sql import functions as F
 
 from brinescope.llm.components import checkpointed
 from brinescope.llm.hashing import text_slices, word_hashes
+from brinescope.operators.clusters import lloyd, spread_centers
 
 TOPICS = 8
 _DIMENSIONS = 256
 #: Directions are whole numbers of this scale, so their sums do not depend on how documents are spread over tasks.
 _SCALE = 65_535
+#: Groups of similar documents that stand for all documents when topics are fitted, and how often k-means starts anew.
+_GROUPS, _STARTS = 1024, 10
 
 
 def _word_profile(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,60 +63,62 @@ def profiles(docs: DataFrame) -> DataFrame:
         run, "doc_id long, source string, lang string, tokens long, profile binary")
 
 
-def _first_centres(points: DataFrame, topics: int) -> np.ndarray:
-    """Profiles drawn one by one, each with a chance in proportion to its distance from the ones before."""
-    centres = np.zeros((0, _DIMENSIONS), np.float32)
-    while len(centres) < topics:
-        def draw(batches: Iterator[pa.RecordBatch], centres: np.ndarray = centres) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if not batch.num_rows:
-                    continue
-                own = _points(batch.column(1))
-                far = 1 - (own @ centres.T).max(axis=1) / _SCALE if len(centres) else np.ones(len(own))
-                chance = (batch.column(0).to_numpy().view(np.uint64) + 0.5) / 2.0 ** 64
-                # The least of exponential waiting times falls on each profile with a chance in proportion to its rate.
-                wait = np.where(far > 1e-4, -np.log(chance) / np.maximum(far, 1e-4), np.inf)
-                at = int(np.argmin(wait))
-                if np.isfinite(wait[at]):
-                    yield pa.RecordBatch.from_arrays([pa.array(wait[at:at + 1]), batch.column(1).slice(at, 1)], ["wait", "profile"])
-
-        seeded = points.select(F.xxhash64(F.lit(len(centres)), "doc_id", "profile").alias("chance"), "profile")
-        best = seeded.mapInArrow(draw, "wait double, profile binary").agg(F.min(F.struct("wait", "profile")).alias("b")).first().b
-        if best is None:
-            break
-        centres = np.vstack([centres, _points(pa.array([bytes(best.profile)])) / np.float32(_SCALE)])
-    return centres
+def _spread_profiles(points: DataFrame, near: np.ndarray, count: int) -> np.ndarray:
+    """`count` profiles, each drawn with a chance in proportion to its distance from the nearest of `near`."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waits, profiles = np.zeros(0), np.zeros(0, object)
+        for batch in batches:
+            own = _points(batch.column(1))
+            far = 1 - (own @ near.T).max(axis=1, initial=-np.inf) / _SCALE if len(near) else np.ones(len(own))
+            chance = (batch.column(0).to_numpy().view(np.uint64) + 0.5) / 2.0 ** 64
+            # The first of exponential waiting times fall on each profile with a chance in proportion to its rate.
+            wait = -np.log(chance) / np.maximum(far, 1e-4)
+            waits, profiles = np.append(waits, wait[far > 1e-4]), np.append(profiles, np.array(batch.column(1).to_pylist(), object)[far > 1e-4])
+            first = np.argsort(waits, kind="stable")[:count]
+            waits, profiles = waits[first], profiles[first]
+        yield pa.RecordBatch.from_arrays([pa.array(waits, pa.float64()), pa.array(profiles.tolist(), pa.binary())], ["wait", "profile"])
+
+    seeded = points.select(F.xxhash64(F.lit(len(near)), "doc_id", "profile").alias("chance"), "profile")
+    drawn = seeded.mapInArrow(draw, "wait double, profile binary").orderBy("wait", "profile").limit(count).select("profile").toArrow()
+    return np.vstack([near, _points(drawn.column("profile")) / np.float32(_SCALE)])
 
 
 def fit_topics(described: DataFrame, topics: int = TOPICS) -> np.ndarray:
-    """Topic centres: spherical k-means over the profiles of all documents that have words.
+    """Topic centres: spherical k-means over the profiles of all documents that have words, in three passes over them.
 
-    Each task adds up its profiles by nearest centre, and only the sums of all tasks come back.  Ends when sums come again,
-    which means that no document changes its centre.
+    Two passes draw about a thousand profiles that lie far apart.  The third adds up all documents by the nearest of these,
+    and k-means runs on the sums.  So the number of passes does not depend on the number of documents.
     """
     points = described.where("tokens > 0").select("doc_id", "profile")
-    centres, seen = _first_centres(points, topics), set()
-    if not len(centres):
+    near = np.zeros((0, _DIMENSIONS), np.float32)
+    for count in (_GROUPS // 4, _GROUPS - _GROUPS // 4):
+        near = _spread_profiles(points, near, count)
+    if not len(near):
         return np.zeros((1, _DIMENSIONS), np.float32)
-    while True:
-        def add(batches: Iterator[pa.RecordBatch], centres: np.ndarray = centres) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((len(centres), _DIMENSIONS))
-            for batch in batches:
-                own = _points(batch.column(0))
-                member = np.argmax(own @ centres.T, axis=1)
-                sums += np.eye(len(centres))[member].T @ own.astype(np.float64)
-            place = np.flatnonzero(sums)
-            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(sums.ravel()[place].astype(np.int64))], ["place", "total"])
-
-        rows = points.select("profile").mapInArrow(add, "place long, total long").groupBy("place").agg(F.sum("total").alias("total")).toArrow()
-        sums = np.zeros(len(centres) * _DIMENSIONS)
-        sums[rows.column("place").to_numpy()] = rows.column("total").to_numpy()
-        sums = sums.reshape(-1, _DIMENSIONS)
-        if sums.tobytes() in seen:
-            return centres
-        seen.add(sums.tobytes())
-        length = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.where(length > 0, sums / np.maximum(length, 1), centres).astype(np.float32)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(near), _DIMENSIONS + 1))
+        for batch in batches:
+            own = _points(batch.column(0))
+            member = np.argmax(own @ near.T, axis=1)
+            order = np.argsort(member, kind="stable")
+            present, first = np.unique(member[order], return_index=True)
+            if len(present):
+                sums[present, :-1] += np.add.reduceat(own[order].astype(np.float64), first)
+                sums[present, -1] += np.diff(np.append(first, len(own)))
+        place = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(sums.ravel()[place].astype(np.int64))], ["place", "total"])
+
+    rows = points.select("profile").mapInArrow(add, "place long, total long").groupBy("place").agg(F.sum("total").alias("total")).toArrow()
+    sums = np.zeros(len(near) * (_DIMENSIONS + 1))
+    sums[rows.column("place").to_numpy()] = rows.column("total").to_numpy()
+    sums = sums.reshape(len(near), -1)
+    sums = sums[sums[:, -1] > 0]
+    means, weight, rng = sums[:, :-1] / sums[:, -1:] / _SCALE, sums[:, -1], np.random.default_rng(len(sums))
+    runs = [lloyd(means, weight, np.zeros(len(means)), spread_centers(means, weight, topics, rng)) for _ in range(_STARTS)]
+    centres = min(runs, key=lambda run: run[2].sum())[0]
+    return (centres / np.linalg.norm(centres, axis=1, keepdims=True)).astype(np.float32)
 
 
 def with_topics(described: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -133,12 +140,13 @@ def tempered_targets(cells: DataFrame, column: str, temperature: float) -> DataF
     return powered.join(powered.agg(F.sum("p").alias("all"))).select(column, (F.col("p") / F.col("all")).alias("target"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, rounds: int = 60) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3) -> DataFrame:
     """cells with a column `factor`, so that tokens * factor meets the target share of every marginal.
 
     cells has one row per combination of the marginals' columns and `tokens`; targets maps a column to its
     (column, target).  Null is a category of its own.  Fitting ends when every marginal is within `tolerance` of its
-    target, relatively; targets that contradict each other have no solution, and then the last of `rounds` is returned.
+    target, relatively.  Targets that contradict each other have no solution; fitting then ends once it comes no closer, with
+    a warning that names the remaining gap.
     """
     columns = list(targets)
     now = cells.where("tokens > 0")
@@ -146,19 +154,23 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
         t = targets[c].select(F.col(c).alias("_c"), F.col("target").alias(f"_target_{c}"))
         now = now.join(t, F.col(c).eqNullSafe(F.col("_c"))).drop("_c")
     now = now.withColumn("factor", F.lit(1.0))
-    step = 4
-    for _ in range(0, rounds, step):
-        for _ in range(step):
+    last = math.inf
+    while True:
+        for _ in range(4):
             for c in columns:
                 share = F.sum(F.col("tokens") * F.col("factor")).over(Window.partitionBy(c))
                 now = now.withColumn("factor", F.col("factor") * F.col(f"_target_{c}") / share)
         now = checkpointed(now)
-        off = [F.max(F.abs(F.col(f"_sum_{c}") / F.col(f"_target_{c}") - 1)) for c in columns]
         sums = now
         for c in columns:
             sums = sums.withColumn(f"_sum_{c}", F.sum(F.col("tokens") * F.col("factor")).over(Window.partitionBy(c)))
-        if all(x is None or x < tolerance for x in sums.agg(*[o.alias(f"o{k}") for k, o in enumerate(off)]).first()):
+        off = sums.agg(*[F.coalesce(F.max(F.abs(F.col(f"_sum_{c}") / F.col(f"_target_{c}") - 1)), F.lit(0.0)) for c in columns]).first()
+        if max(off) < tolerance:
+            break
+        if max(off) > 0.99 * last:
+            warnings.warn(f"the targets contradict each other; a category misses its target by {max(off):.1%}", stacklevel=2)
             break
+        last = max(off)
     return now.drop(*[f"_target_{c}" for c in columns])
 
 

@@ -217,3 +217,11 @@ def test_reply_trees_give_every_branch(spark):
     assert {k: r["rank"] for k, r in got.items()} == {3: 1, 4: 2}
     assert reply_trees.read_turns(got[4].text) == [("user", "hi"), ("assistant", rows[1][4]), ("user", "more")]
     assert reply_trees.learned_text(got[4].text, [(s.start, s.end) for s in got[4].loss_spans]) == rows[1][4]
+
+
+def test_contradicting_targets_are_reported(spark):
+    cells = spark.createDataFrame([("a", "x", 10), ("b", "y", 10)], "source string, lang string, tokens long")
+    targets = {"source": spark.createDataFrame([("a", 0.9), ("b", 0.1)], "source string, target double"),
+               "lang": spark.createDataFrame([("x", 0.5), ("y", 0.5)], "lang string, target double")}
+    with pytest.warns(UserWarning, match="contradict"):
+        mixing.rake(cells, targets)
