@@ -7,7 +7,7 @@ then decides.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -115,6 +115,36 @@ def _matches(words: np.ndarray, bounds: np.ndarray, items: _Items, filters: dict
     return [(text, item, max(0, at - int(bounds[text])), edits) for (text, item), (edits, at) in best.items()]
 
 
+def _item_passes(docs: DataFrame, benchmark: DataFrame, error_share: float, min_words: int) -> list[Callable[[pa.Array], tuple[list[int], list[tuple]]]]:
+    """Functions that find benchmark items in a column of texts: (rows, (item_id, first_word, edits) of each).
+
+    Each looks for a part of the items that fits a task.
+    """
+    wanted = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
+    passes = max(1, -(-int(wanted.agg(F.sum(F.length("text"))).first()[0] or 0) // PASS_CHARS))
+    out = []
+    for k in range(passes):
+        rows = wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).distinct().collect()
+        shared = docs.sparkSession.sparkContext.broadcast(_prepare(sorted(rows), error_share, min_words))
+        filters: dict[int, np.ndarray] = {}
+
+        def search(column: pa.Array, shared=shared, filters=filters) -> tuple[list[int], list[tuple]]:
+            items = shared.value
+            for size, (names, _, _) in items.pieces.items():
+                if size not in filters:
+                    filters[size] = np.zeros(1 << _FILTER_BITS, dtype=bool)
+                    filters[size][names >> np.uint64(64 - _FILTER_BITS)] = True
+            rows, found = [], []
+            for row, data, offsets in text_slices(column):
+                for text, item, first, edits in _matches(*word_hashes(data, offsets), items, filters):
+                    rows.append(row + text)
+                    found.append((items.ids[item], first, edits))
+            return rows, found
+
+        out.append(search)
+    return out
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_share: float = 0.15, min_words: int = 5) -> DataFrame:
     """(doc_id, item_id, first_word, edits) for every benchmark item (item_id, text) that a document (doc_id, text) holds.
 
@@ -123,37 +153,33 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_share: flo
     Items under `min_words` words, null texts and null item ids match nothing; a document without doc_id is reported
     with a null.  Repeated rows are reported again.  Extra columns are ignored.
     """
-    wanted = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
-    passes = max(1, -(-int(wanted.agg(F.sum(F.length("text"))).first()[0] or 0) // PASS_CHARS))
-    context = docs.sparkSession.sparkContext
     out = None
-    for k in range(passes):
-        rows = wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).distinct().collect()
-        shared = context.broadcast(_prepare(sorted(rows), error_share, min_words))
-
-        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            items, filters = shared.value, {}
-            for size, (names, _, _) in items.pieces.items():
-                filters[size] = np.zeros(1 << _FILTER_BITS, dtype=bool)
-                filters[size][names >> np.uint64(64 - _FILTER_BITS)] = True
+    for search in _item_passes(docs, benchmark, error_share, min_words):
+        def report(batches: Iterator[pa.RecordBatch], search=search) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                rows, found = [], []
-                for row, data, offsets in text_slices(batch.column(1)):
-                    for text, item, first, edits in _matches(*word_hashes(data, offsets), items, filters):
-                        rows.append(row + text)
-                        found.append((items.ids[item], first, edits))
+                rows, found = search(batch.column(1))
                 if rows:
                     cols = [pa.array(x, pa.int64()) for x in zip(*found, strict=True)]
                     yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), *cols],
                                                      ["doc_id", "item_id", "first_word", "edits"])
 
         part = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            search, "doc_id long, item_id long, first_word long, edits long")
+            report, "doc_id long, item_id long, first_word long, edits long")
         out = part if out is None else out.unionByName(part)
     return out
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_share: float = 0.15, min_words: int = 5) -> DataFrame:
-    """The rows of docs that hold no benchmark item; rows without doc_id cannot be told apart and are kept."""
-    found = find_benchmark_items(docs, benchmark, error_share, min_words).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of docs that hold no benchmark item, with all their columns.
+
+    Each row is judged by its own text, also one without doc_id or one that repeats a doc_id.
+    """
+    for search in _item_passes(docs, benchmark, error_share, min_words):
+        def keep(batches: Iterator[pa.RecordBatch], search=search) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = np.ones(batch.num_rows, bool)
+                clean[search(batch.column("text"))[0]] = False
+                yield batch.filter(pa.array(clean))
+
+        docs = docs.mapInArrow(keep, docs.schema)
+    return docs

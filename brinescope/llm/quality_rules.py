@@ -38,14 +38,10 @@ def _repeat_words(words: Column) -> Column:
     windows = F.when(size >= 3, F.transform(F.sequence(F.lit(0), size - 3), lambda i: F.xxhash64(words[i], words[i + 1], words[i + 2])))
 
     def places(hashes: Column) -> Column:
-        # A window's place takes as many low bits as the text needs, its hash the rest, so plain numbers are sorted.
-        high = -F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(F.size(hashes))))
-        return _with(high, lambda m: _with(
-            F.sort_array(F.transform(hashes, lambda h, i: h.bitwiseAND(m).bitwiseOR(i.cast("long")))),
-            lambda s: F.size(F.array_distinct(F.flatten(F.transform(
-                F.filter(s, lambda x, k: (x.bitwiseXOR(F.get(s, k - 1)).bitwiseAND(m) == 0) | (
-                    x.bitwiseXOR(F.get(s, k + 1)).bitwiseAND(m) == 0)),
-                lambda x: _with(x.bitwiseAND(F.bitwise_not(m)), lambda i: F.array(i, i + 1, i + 2))))))))
+        placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        return _with(placed, lambda s: F.size(F.array_distinct(F.flatten(F.transform(
+            F.filter(s, lambda x, k: F.coalesce(x.h == F.get(s, k - 1).h, F.lit(False)) | F.coalesce(x.h == F.get(s, k + 1).h, F.lit(False))),
+            lambda x: F.array(x.i, x.i + 1, x.i + 2))))))
 
     return F.coalesce(_with(windows, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), places(h))), F.lit(0))
 
@@ -123,8 +119,8 @@ def judge_quality(docs: DataFrame, host: str = "source", limit: int = LINE_LIMIT
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept, frequent_chars and
     cleaned.  `cleaned` is the text without the lines that over `limit` texts of its host share, and frequent_chars is the
     length of these lines.  A text fails the base rules with under 50 words, or when over half of its words stand in
-    repeated three-word windows.  base_failed and the measures are those of the whole text.  `kept` judges the cleaned text:
-    it passes the base rules and has at least `least_left` of the characters.  A null text is empty and fails; a null host
+    repeated three-word windows.  base_failed and the measures are those of the whole text.  A text is `kept` when both it and
+    the cleaned text pass the base rules, and the latter has at least `least_left` of the characters.  A null text is empty and fails; a null host
     is a host of its own.
     """
     cleaned = without_frequent_lines(docs, host, limit).select("doc_id", "text", "cut", F.when(
@@ -133,7 +129,8 @@ def judge_quality(docs: DataFrame, host: str = "source", limit: int = LINE_LIMIT
     n, chars, repeat = (F.coalesce(f"left.{a}", b) for a, b in (("n", "n_words"), ("chars", "word_chars"), ("repeat", "n_repeat_words")))
     # A text has about one space for each word.
     enough = chars + n >= least_left * (F.col("word_chars") + F.col("n_words"))
+    failed = _fails(F.col("n_words"), F.col("n_repeat_words"))
     return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                           _fails(F.col("n_words"), F.col("n_repeat_words")).alias("base_failed"), (~_fails(n, repeat) & enough).alias("kept"),
+                           failed.alias("base_failed"), (~failed & ~_fails(n, repeat) & enough).alias("kept"),
                            F.coalesce("cut.chars", F.lit(0).cast("long")).alias("frequent_chars"),
                            F.coalesce("cut.text", "text").alias("cleaned"))

@@ -1,20 +1,22 @@
 """Toxicity classifier that does not react to which group a text mentions.
 
-A logistic regression over the presence of words and of word beginnings, which stand for inflected forms.  Besides the labelled texts it sees counterfactuals: the same texts
-with a group's name exchanged for another group's.  A penalty on the difference between the two scores keeps the names
+A logistic regression over the presence of words and of word beginnings, which stand for inflected forms.  Besides the
+labelled texts it sees counterfactuals: the same texts with a group's name exchanged for another group's.  A penalty on the difference between the two scores keeps the names
 themselves from carrying weight, so neutral mentions of a group are not taken for abuse.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from brinescope.llm.components import checkpointed
 from brinescope.llm.hashing import IS_LETTER, prefix_sums, span_hashes, text_slices, word_spans
 
 #: Most labelled rows that the classifier is fitted on, the ones with the smallest hash of doc_id.
@@ -74,7 +76,7 @@ class ToxicityModel:
         return np.concatenate(out)
 
 
-def _word_buckets(rows: DataFrame) -> pa.Table:
+def _word_buckets(rows: DataFrame) -> DataFrame:
     """(label, buckets) of the training texts: each text's distinct word buckets."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +88,40 @@ def _word_buckets(rows: DataFrame) -> pa.Table:
                 found += [np.unique(bucket[a:b]).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["label", "buckets"])
 
-    return rows.select("label", "text").mapInArrow(extract, "label int, buckets binary").toArrow()
+    return rows.select("label", "text").mapInArrow(extract, "label int, buckets binary")
+
+
+def _telling_buckets(texts: DataFrame, most: int) -> np.ndarray:
+    """The buckets whose presence differs most between toxic and other texts, at most `most`; tasks count their own texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, 1 << _BUCKET_BITS), np.int64)
+        for batch in batches:
+            for label, buckets in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                seen[int(label == 1), np.frombuffer(buckets, np.int32)] += 1
+        held = np.flatnonzero(seen.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(seen.sum(axis=0)[held]), pa.array(seen[1, held])], ["bucket", "seen", "toxic"])
+
+    totals = texts.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("t")).select(((F.col("t") + 0.5) / (F.col("n") + 1)).alias("r"))
+    rate = totals.first().r
+    counts = texts.mapInArrow(count, "bucket long, seen long, toxic long").groupBy("bucket").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
+    signal = F.pow(F.col("toxic") - F.col("seen") * rate, 2) / (F.col("seen") * rate * (1 - rate))
+    return counts.where("seen >= 3").orderBy(signal.desc(), "bucket").limit(most).toArrow().column("bucket").to_numpy()
+
+
+def _only(texts: DataFrame, known: np.ndarray) -> pa.Table:
+    """(label, buckets) on the driver, with those of `known` alone."""
+    wanted = np.zeros(1 << _BUCKET_BITS, bool)
+    wanted[known] = True
+    packed = np.packbits(wanted)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(packed).astype(bool)
+        for batch in batches:
+            own = (np.frombuffer(b, np.int32) for b in batch.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([b[wanted[b]].tobytes() for b in own], pa.binary())], ["label", "buckets"])
+
+    return texts.mapInArrow(run, "label int, buckets binary").toArrow()
 
 
 def fit(buckets: Sequence[np.ndarray], labels: np.ndarray, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
@@ -145,13 +180,15 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS,
     """
     chosen = labels.where("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").alias("id")).agg(
         F.max("toxic").cast("int").alias("label")).orderBy(F.xxhash64("id"), "id").limit(rows)
-    drawn = _word_buckets(docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id")))
+    texts = checkpointed(_word_buckets(docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))))
+    terms = np.concatenate([_term_buckets(t).ravel() for t in identity_terms]) if identity_terms else np.zeros(0, np.int64)
+    drawn = _only(texts, np.union1d(_telling_buckets(texts, FEATURES), terms))
     buckets = [np.frombuffer(b, dtype=np.int32) for b in drawn.column("buckets").to_pylist()]
     return fit(buckets, drawn.column("label").to_numpy().astype(np.int64), identity_terms)
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """(doc_id, score) for every row of docs, from its whole text; a null text scores as an empty one."""
+def _in_tasks(docs: DataFrame, model: ToxicityModel, use: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: StructType | str) -> DataFrame:
+    """use(batch, scores of its column `text`) for all rows of docs."""
     used = np.flatnonzero(model.weights)
     shared = docs.sparkSession.sparkContext.broadcast((used, model.weights[used], model.bias))
 
@@ -161,12 +198,22 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         weights[used] = values
         own = ToxicityModel(weights, bias)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own.scores(batch.column(1)))], ["doc_id", "score"])
+            yield use(batch, own.scores(batch.column("text")))
+
+    return docs.mapInArrow(run, schema)
+
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
+def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """(doc_id, score) for every row of docs, from its whole text; a null text scores as an empty one."""
+    def scored(batch: pa.RecordBatch, scores: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+
+    return _in_tasks(docs.select(F.col("doc_id").cast("long"), "text"), model, scored, "doc_id long, score double")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
-    """The rows of docs that score under the threshold, with all their columns; rows without doc_id are kept."""
-    rejected = score(docs, model).where(F.col("score") >= threshold).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of docs that score under the threshold, with all their columns.
+
+    Each row is judged by its own text, also one without doc_id or one that repeats a doc_id.
+    """
+    return _in_tasks(docs, model, lambda batch, scores: batch.filter(pa.array(scores < threshold)), docs.schema)

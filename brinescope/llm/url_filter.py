@@ -17,6 +17,11 @@ from brinescope.llm.components import checkpointed
 
 DAMPING = 0.7
 TOLERANCE = 1e-3
+#: Domains below which anyone can register a name; top-level domains need no entry.  Pass a longer list for other countries.
+PUBLIC_SUFFIXES = (
+    "ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "com.br", "net.br", "com.cn", "co.il", "co.in", "co.jp", "ne.jp",
+    "or.jp", "co.kr", "com.mx", "co.nz", "com.sg", "com.tr", "com.tw", "co.za", "blogspot.com", "github.io", "wordpress.com",
+)
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -46,12 +51,13 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def host_links(pages: DataFrame) -> DataFrame:
+def host_links(pages: DataFrame, suffixes: Sequence[str] = PUBLIC_SUFFIXES) -> DataFrame:
     """Distinct (src, dst) between hosts: links in a page's html that name a host, and both ways between a host and its parent.
 
     A link names a host with a scheme before it or without one, as in //host/path.
 
-    A subdomain and the domain above it are run by one party, so trust passes between them.  Top-level domains are no host.
+    A subdomain and the domain above it are run by one party, so trust passes between them.  Top-level domains and those of
+    `suffixes` are shared by many parties, and numeric addresses have no domain above them.
     """
     host = url_host(F.col("url"))
     targets = F.array_distinct(F.regexp_extract_all(
@@ -59,9 +65,11 @@ def host_links(pages: DataFrame) -> DataFrame:
     linked = pages.select(host.alias("src"), F.explode(targets).alias("dst")).withColumn("dst", F.translate("dst", _UPPER, _LOWER))
     hosts = pages.select(host.alias("src")).union(linked.select("dst")).distinct()
     labels = F.split("src", r"\.")
-    above = hosts.where(F.size(labels) > 2).select("src", F.explode(F.transform(
+    named = ~F.col("src").rlike(r"^[0-9.]+(:[0-9]*)?$") & ~F.col("src").startswith("[")
+    above = hosts.where((F.size(labels) > 2) & named).select("src", F.explode(F.transform(
         F.sequence(F.lit(2), F.size(labels) - 1), lambda n: F.struct(
-            F.array_join(F.slice(labels, -1 * (n + 1), n + 1), ".").alias("low"), F.array_join(F.slice(labels, -1 * n, n), ".").alias("high")))).alias("e"))
+            F.array_join(F.slice(labels, -1 * (n + 1), n + 1), ".").alias("low"), F.array_join(F.slice(labels, -1 * n, n), ".").alias("high")))).alias("e")).where(
+        ~F.regexp_replace("e.high", ":[0-9]*$", "").isin(*suffixes))
     steps = above.select(F.explode(F.array(F.struct(F.col("e.low").alias("src"), F.col("e.high").alias("dst")),
                                            F.struct(F.col("e.high").alias("src"), F.col("e.low").alias("dst")))).alias("e")).select("e.*")
     return linked.union(steps).where("src <> dst and src <> '' and dst <> ''").distinct()
@@ -92,7 +100,7 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     return rank.groupBy("host").agg(one("trust").alias("trust"), one("distrust").alias("distrust"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], threshold: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], threshold: float = 0.5, suffixes: Sequence[str] = PUBLIC_SUFFIXES) -> DataFrame:
     """(page_id, host, path, rule, verdict, distrust_share) for every row of pages (page_id, url, html).
 
     Of the rules that fit, the longest decides, and `rule` names it.  Without one, a page is blocked if distrust makes up
@@ -107,7 +115,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], threshold: float = 0.
     judged = judged.withColumn("fit", first)
     kind = F.when(F.col("fit.allow"), "trust").otherwise("distrust").alias("kind")
     seeds = judged.where("fit is not null and host <> ''").groupBy(kind, "host").agg(F.count("*").cast("double").alias("mass"))
-    reach = spread(host_links(pages), checkpointed(seeds))
+    reach = spread(host_links(pages, suffixes), checkpointed(seeds))
     share = reach.select("host", (F.col("distrust") / (F.col("trust") + F.col("distrust"))).alias("distrust_share"))
     out = judged.join(share, "host", "left")
     allow = F.coalesce(F.col("fit.allow"), F.col("distrust_share") <= threshold, F.lit(True))
