@@ -60,11 +60,11 @@ def labelled_hours(spark: SparkSession, data_dir: str, profile: str) -> DataFram
     return classify(hours, RULES[profile])
 
 
-def pier_hours_with_tide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pier hourly table with the gauge's hourly tide mean and labels."""
+def pier_hours_with_tide(spark: SparkSession, data_dir: str, levels: DataFrame | None = None) -> DataFrame:
+    """Pier hourly table with the gauge's hourly tide mean and labels; levels defaults to the stored tide levels."""
     hours = hourly_with_profile(spark, data_dir, ("pier",), P.PIER_COLUMNS).drop("profile")
     hours = hours.select(*KEYS, "hour", *P.PIER_COLUMNS)
-    tide = hourly_tide(read_table(spark, data_dir, "tide_levels"))
+    tide = hourly_tide(read_table(spark, data_dir, "tide_levels") if levels is None else levels)
     joined = join_tide_hourly(hours, stations_of(spark, data_dir, "pier"), tide)
     return classify(joined.select(*KEYS, "hour", *P.PIER_COLUMNS, "tide_height"), P.PIER_RULES)
 

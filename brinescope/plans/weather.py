@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from brinescope.sources import samples as S
 from brinescope.sources.sinks import persist_stage, read_back, write_table
 from brinescope.sources.tables import read_table, stations_of
 from brinescope.sources.tides import hourly_tide, join_tide_hourly
+from brinescope.sources.weather_files import read_weather_files
 
 KEYS = ["station_id"]
 WKEYS = ["weather_station"]
@@ -76,6 +78,15 @@ def exp_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*WKEYS, "hour", "pressure_smooth")
 
 
+def load_weather_files(spark: SparkSession, folder: str, stations: Sequence[int], output_dir: str | None = None) -> DataFrame:
+    """Load the CSV files of weather stations into one cleaned weather table, and report each station's rows and period."""
+    out_dir = output_dir or new_output_dir(spark, "weather_files")
+    out = persist_stage(spark, S.parse_weather_obs(read_weather_files(spark, folder, stations)), os.path.join(out_dir, "weather"))
+    write_table(out.groupBy(*WKEYS).agg(F.count("*").alias("rows"), F.min("time").alias("first_time"), F.max("time").alias("last_time")),
+                os.path.join(out_dir, "periods"))
+    return out
+
+
 def derived_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.derived_weather(parsed_weather(spark, data_dir))
 

@@ -8,8 +8,10 @@ and must not be changed casually: they decide the SAFE / CAUTION / DANGER labels
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -176,6 +178,11 @@ def two_bands(lo1: float, hi1: float, lo2: float, hi2: float):
     return lambda c: ((c >= lo1) & (c < hi1)) | ((c > lo2) & (c <= hi2))
 
 
+def within(*bands: tuple[float, float]):
+    """lo <= c <= hi for any of the bands."""
+    return lambda c: functools.reduce(operator.or_, [c.between(lo, hi) for lo, hi in bands])
+
+
 def rain_and_turbidity(rain_over: float, turbidity_over: float):
     return lambda rain, turb: (rain > rain_over) & (turb > turbidity_over)
 
@@ -269,6 +276,20 @@ GENERIC_RULES = (
 )
 
 
+# Published common thresholds, which hold for every kind of station.
+COMMON_RULES = (
+    _r(DANGER, "do_mgl", "dissolved_oxygen_mgl", below(5), "dissolved oxygen below the common limit"),
+    _r(DANGER, "ph", "ph", outside(7, 8.5), "pH outside the common limits"),
+    _r(DANGER, "chlorophyll", "chlorophyll", above(50), "chlorophyll above the common limit"),
+    _r(DANGER, "nitrate", "nitrate", above(35), "nitrate above the common limit"),
+    _r(CAUTION, "do_mgl", "dissolved_oxygen_mgl", within((5, 6.5)), "dissolved oxygen near the common limit"),
+    _r(CAUTION, "ph", "ph", within((7, 7.5), (8.3, 8.5)), "pH near the common limits"),
+    _r(CAUTION, "chlorophyll", "chlorophyll", within((20, 50)), "chlorophyll near the common limit"),
+    _r(CAUTION, "nitrate", "nitrate", within((25, 35)), "nitrate near the common limit"),
+)
+COMMON_COLUMNS = ("dissolved_oxygen_mgl", "ph", "chlorophyll", "nitrate")
+
+
 @dataclass(frozen=True)
 class FeatureSpec:
     """Which columns get which history features (row offsets on the hourly grid)."""
@@ -285,7 +306,6 @@ class FeatureSpec:
     windows: tuple[int, ...] = (6, 12, 24, 48)
     diffs: tuple[int, ...] = (1, 6, 24)
     cyclic: tuple[str, ...] = ()
-    extra: dict = field(default_factory=dict)
 
 
 _PIER_MEAN = ("water_temp", "ph", "dissolved_oxygen_pct", "dissolved_oxygen_mgl", "chlorophyll",

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("stations", "readings", "array_values", "water_samples", "weather_obs", "external_weather",
-          "tide_stations", "tide_levels", "tide_responses")
+          "tide_stations", "tide_levels", "tide_responses", "campaign_tide_responses")
 
 
 def duck_frame(data_dir: str, sql: str) -> pd.DataFrame:
