@@ -1,8 +1,8 @@
-"""Exact quantiles by counting, for groups of any size.
+"""Exact quantiles for groups of any size.
 
-Equal values are counted first, so ties cost one row.  Each group's range is cut into
-buckets; a running count over buckets tells which of them hold the wanted ranks, and a
-running count inside those few buckets finds the values.  No group is collected.
+A mergeable sketch gives two limits around each wanted rank, which few of the group's values lie between.  Values between
+limits are counted one by one, all others by the gap that they fall into, and running counts over these few rows find the
+ranks.  No group is collected, and far outliers change nothing.
 """
 
 from __future__ import annotations
@@ -12,34 +12,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 1_000
+from brinescope.session import new_output_dir
+from brinescope.sources.sinks import persist_stage
+
+#: The sketch may err by one rank in this many; limits lie twenty times as far from the wanted rank.
+ACCURACY = 10_000
+_MARGIN = 20 / ACCURACY
+#: Below this number of values the margin is too few ranks, and every value lies between the limits.
+_SMALL = 4_000
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
                     names: Sequence[str]) -> DataFrame:
-    """Per group: linear-interpolation quantiles of the non-NULL values (numpy 'linear')."""
-    keys = list(keys)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v")).agg(F.count("*").alias("_c"))
-    whole = counts.groupBy(*keys).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.sum("_c").alias("_n"))
-    # A constant group has no width and lies in bucket 0.
-    share = F.try_divide(F.col("_v") - F.col("_lo"), F.col("_hi") - F.col("_lo"))
-    placed = counts.join(whole, keys).withColumn("_b", F.floor(F.coalesce(share, F.lit(0.0)) * BUCKETS))
-
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = placed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_in"), F.first("_n").alias("_size"))
-    buckets = buckets.withColumn("_before", F.coalesce(F.sum("_in").over(before), F.lit(0)))
+    """Per group: linear-interpolation quantiles of the non-NULL values (numpy 'linear').
+
+    Reads df twice, so it should be a stored table or cheap to compute.
+    """
+    keys, order = list(keys), sorted(range(len(probs)), key=lambda i: probs[i])
+    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
+    sides = [[min(1.0, max(0.0, float(probs[i]) + side)) for i in order] for side in (-_MARGIN, _MARGIN)]
+    whole = rows.groupBy(*keys).agg(F.count("*").alias("_size"), F.percentile_approx("_v", sides[0] + sides[1], ACCURACY).alias("_q"),
+                                    F.min("_v").alias("_least"), F.max("_v").alias("_most"))
+    m = len(probs)
+    limits = whole.select(*keys, "_size", *[F.when(F.col("_size") < _SMALL, F.array_repeat(edge, m)).otherwise(F.slice("_q", at, m)).alias(name)
+                                            for name, edge, at in (("_lo", F.col("_least"), 1), ("_hi", F.col("_most"), m + 1))])
+    # A stored table has a known size, so the planner sends it to the tasks only if it is small.
+    limits = persist_stage(df.sparkSession, limits, new_output_dir(df.sparkSession, "quantile_limits"))
+
+    slot = F.size(F.filter("_hi", lambda h: h < F.col("_v")))
+    between = F.get("_lo", F.col("_slot")) <= F.col("_v")
+    counts = rows.join(limits, keys).withColumn("_slot", slot).groupBy(*keys, "_slot", F.when(between, F.col("_v")).alias("_v")).agg(
+        F.count("*").alias("_c"), F.first("_size").alias("_size"))
+    # A gap's values lie below all values between the limits that follow it; nulls sort first.
+    running = Window.partitionBy(*keys).orderBy("_slot", "_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("_end", F.sum("_c").over(running))
     low = [F.floor((F.col("_size") - 1) * F.lit(float(p))) for p in probs]
     ranks = [r for k in low for r in (k, F.least(k + 1, F.col("_size") - 1))]
-    wanted = F.lit(False)
-    for r in ranks:
-        wanted |= (r >= F.col("_before")) & (r < F.col("_before") + F.col("_in"))
-
-    inside = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    near = placed.join(buckets.where(wanted).select(*keys, "_b", "_size", "_before"), [*keys, "_b"])
-    near = near.withColumn("_end", F.col("_before") + F.sum("_c").over(inside))
-    at = [F.max(F.when((r < F.col("_end")) & (r >= F.col("_end") - F.col("_c")), F.col("_v"))).alias(f"_r{i}")
-          for i, r in enumerate(ranks)]
-    found = near.groupBy(*keys).agg(F.first("_size").alias("_size"), *at)
+    found = ranked.groupBy(*keys).agg(F.first("_size").alias("_size"), *[
+        F.max(F.when((r < F.col("_end")) & (r >= F.col("_end") - F.col("_c")), F.col("_v"))).alias(f"_r{i}") for i, r in enumerate(ranks)])
     outs = []
     for i, (p, name) in enumerate(zip(probs, names)):
         h = (F.col("_size") - 1) * F.lit(float(p))

@@ -98,7 +98,7 @@ def summary_stats(df: DataFrame, keys: Sequence[str], params: Sequence[str], exa
     """Per station and parameter with a value: n, mean, sample std, min, quartiles, max, missing shares.
 
     Moments come from one wide partial aggregate.  Quartiles are exact
-    (bracketed sketch, see quantiles.py) or, with exact=False, a sketch whose rank
+    (see quantiles.py; df is read three times) or, with exact=False, a sketch whose rank
     error is at most n / approx_accuracy.
     """
     keys = list(keys)

@@ -140,7 +140,8 @@ def unsafe_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact per-parameter profile of the cleaned readings."""
-    return R.summary_stats(cleaned(spark, data_dir), KEYS, P.READING_COLUMNS, exact=True)
+    clean = persist_stage(spark, cleaned(spark, data_dir), new_output_dir(spark, "summary_readings"))
+    return R.summary_stats(clean, KEYS, P.READING_COLUMNS, exact=True)
 
 
 def approx_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:

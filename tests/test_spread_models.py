@@ -90,3 +90,17 @@ def test_correlations_do_not_depend_on_how_rows_are_dealt(hours):
         assert n == len(pair) and r == pytest.approx(np.corrcoef(pair[a], pair[b])[0, 1], abs=1e-7) and r == got[station, b, a][1]
     target = {(x.station_id, x.feature): x.r for x in target_correlation(far, ["station_id"], ["ph"], "salinity").collect()}
     assert all(target[s, "ph"] == pytest.approx(got[s, "ph", "salinity"][1], abs=1e-9) for s in (1, 2))
+
+
+def test_quantiles_with_outliers_and_ties_match_numpy(spark):
+    from brinescope.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(12)
+    groups = {"outlier": np.append(rng.normal(size=9000), [1e9, -1e12]), "ties": rng.integers(0, 4, 8000).astype(float),
+              "one": np.array([2.5]), "few": rng.normal(size=7), "steps": np.repeat([1.0, 2.0], [4000, 4000])}
+    frame = spark.createDataFrame([(g, float(v)) for g, values in groups.items() for v in values] + [("few", None), ("none", None)], "g string, v double")
+    probs = [0.25, 0.5, 0.75, 0.01]
+    got = {r.g: r[1:] for r in exact_quantiles(frame.repartition(6), ["g"], "v", probs, ["a", "b", "c", "d"]).collect()}
+    assert set(got) == set(groups)
+    for g, values in groups.items():
+        assert got[g] == pytest.approx(np.quantile(values, probs)), g
