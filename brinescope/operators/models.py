@@ -39,6 +39,13 @@ def history_features(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
             if t in numeric and c not in exclude and any(part in c for part in ("lag", "rolling", "roc"))]
 
 
+def model_inputs(df: DataFrame, exclude: Sequence[str] = (), least: int = 10, most: int = 50) -> list[str]:
+    """The history features of a table; of one with fewer than `least`, the first `most` numeric columns instead."""
+    found = history_features(df, exclude)
+    numeric = [c for c, t in df.dtypes if t in {"double", "float", "int", "bigint", "smallint"} and c not in exclude]
+    return found if len(found) >= least else numeric[:most]
+
+
 def temporal_split(df: DataFrame, keys: Sequence[str], order: str = "hour", train_share: float = 0.8) -> DataFrame:
     """split = 'train' for the first floor(share * n) rows of each station by time, else 'test'."""
     keys = list(keys)
@@ -169,11 +176,15 @@ def logistic_models(train: DataFrame, keys: Sequence[str], features: Sequence[st
     return training.samples(rows, keys, 1, training.MOST_ROWS).groupBy(*keys, "sample").applyInArrow(fit, schema)
 
 
-def logistic_regression(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+#: Columns of a test row that its prediction carries.
+KEPT = ("hour", LABEL)
+
+
+def logistic_regression(df: DataFrame, keys: Sequence[str], features: Sequence[str], kept: Sequence[str] = KEPT) -> DataFrame:
     """Multinomial logistic regression for every station: fit on split == 'train', predict split == 'test'.
 
     A prediction is always a class of the station's training rows; a station with one class predicts that class, one without
-    training rows predicts nothing.  Features must be scaled.  Returns (keys, hour, safety_label, prediction).
+    training rows predicts nothing.  Features must be scaled.  Returns (keys, kept, prediction).
     """
     def score(x: np.ndarray, fitted: pa.Table) -> np.ndarray:
         classes, coef = (np.array(fitted.column(c)[0].as_py()) for c in ("classes", "coef"))
@@ -181,21 +192,21 @@ def logistic_regression(df: DataFrame, keys: Sequence[str], features: Sequence[s
 
     models = logistic_models(df.where(F.col("split") == "train"), keys, features)
     test = training.with_inputs(df.where((F.col("split") == "test") & F.col(LABEL).isNotNull()), features)
-    return training.predict(test.select(*keys, "hour", LABEL, "_x"), models, keys, ["hour", LABEL], score, len(features))
+    return training.predict(test.select(*keys, *kept, "_x"), models, keys, list(kept), score, len(features))
 
 
 # ---------------------------------------------------------------- random forests
 
-def random_forest(df: DataFrame, keys: Sequence[str], features: Sequence[str], path: str) -> DataFrame:
+def random_forest(df: DataFrame, keys: Sequence[str], features: Sequence[str], path: str, kept: Sequence[str] = KEPT) -> DataFrame:
     """A balanced forest per station: fit on split == 'train', predict split == 'test'.
 
     The forests are written to path, one row for each tree, and can be applied to other rows with `apply_forests`.  A
     prediction is always a class of the station's training rows; a station without such rows predicts nothing.  Returns
-    (keys, hour, safety_label, prediction).
+    (keys, kept, prediction).
     """
     grown = fit_forests(df.where(F.col("split") == "train"), keys, LABEL, features, balanced=True)
     forests = persist_stage(df.sparkSession, grown, path)
-    return apply_forests(df.where(F.col("split") == "test"), forests, keys, ["hour", LABEL], features)
+    return apply_forests(df.where(F.col("split") == "test"), forests, keys, list(kept), features)
 
 
 def forest_importance(df: DataFrame, keys: Sequence[str], features: Sequence[str], trees: int = 100, depth: int = 10) -> DataFrame:
@@ -205,7 +216,8 @@ def forest_importance(df: DataFrame, keys: Sequence[str], features: Sequence[str
 
 # ---------------------------------------------------------------- Gaussian naive Bayes (aggregates)
 
-def gaussian_nb(df: DataFrame, keys: Sequence[str], features: Sequence[str], var_smoothing: float = 1e-9) -> DataFrame:
+def gaussian_nb(df: DataFrame, keys: Sequence[str], features: Sequence[str], var_smoothing: float = 1e-9,
+                kept: Sequence[str] = KEPT) -> DataFrame:
     """Gaussian naive Bayes for every station at once, from grouped moments.
 
     Per station and class: prior, feature means and population variances; every
@@ -222,7 +234,7 @@ def gaussian_nb(df: DataFrame, keys: Sequence[str], features: Sequence[str], var
         F.transform("_moments", lambda m: F.struct(
             m["mean"].alias("mu"), (m["std"] * m["std"] + var_smoothing * F.col("_widest")).alias("var"))).alias("at"),
     )).alias("_params"))
-    scored = df.where(F.col("split") == "test").select(*keys, "hour", LABEL, x.alias("_x")).join(params, keys, "inner")
+    scored = df.where(F.col("split") == "test").select(*keys, *kept, x.alias("_x")).join(params, keys, "inner")
 
     def score(p):
         terms = F.zip_with(F.col("_x"), p["at"], lambda xi, at: -0.5 * F.log(F.lit(2 * math.pi) * at["var"])
@@ -230,7 +242,7 @@ def gaussian_nb(df: DataFrame, keys: Sequence[str], features: Sequence[str], var
         return p["logprior"] + F.aggregate(terms, F.lit(0.0), lambda a, t: a + t)
 
     best = F.array_max(F.transform(F.col("_params"), lambda p: F.struct(score(p).alias("s"), p["cls"].alias("c"))))
-    return scored.select(*keys, "hour", LABEL, best["c"].cast("int").alias("prediction"))
+    return scored.select(*keys, *kept, best["c"].cast("int").alias("prediction"))
 
 
 # ---------------------------------------------------------------- evaluation

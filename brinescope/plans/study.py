@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,8 +30,8 @@ LABEL = "safety_label"
 # ---------------------------------------------------------------- classifier inputs
 
 def split_of(spark: SparkSession, feats: DataFrame, out_dir: str) -> tuple[DataFrame, list[str]]:
-    """History features of labelled hours (NULL = 0) with their train/test split, written once; and the features' names."""
-    names = M.history_features(feats, exclude=(*KEYS, LABEL))
+    """Model inputs of labelled hours (NULL = 0) with their train/test split, written once; and the features' names."""
+    names = M.model_inputs(feats, exclude=(*KEYS, LABEL))
     rows = M.temporal_split(feats.select(*KEYS, "hour", LABEL, *names).na.fill(0.0, names).na.fill(0, names), KEYS)
     return persist_stage(spark, rows, os.path.join(out_dir, "split_features"), KEYS), names
 
@@ -40,9 +40,9 @@ def pier_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return split_of(spark, analysis.features_pier_rows(spark, data_dir), out_dir or new_output_dir(spark, "pier_features"))
 
 
-def scaled(rows: DataFrame, names: list[str]) -> DataFrame:
+def scaled(rows: DataFrame, names: list[str], keys: list[str] = KEYS) -> DataFrame:
     """Features scaled with the mean and deviation of each station's training rows."""
-    return M.standardize(rows, KEYS, names, F.col("split") == "train")
+    return M.standardize(rows, keys, names, F.col("split") == "train")
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,13 +75,17 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.random_forest(rows, KEYS, names, os.path.join(out_dir, "forest"))
 
 
-def predictions_of(spark: SparkSession, rows: DataFrame, names: list[str], out_dir: str) -> DataFrame:
-    """Test-row predictions of the three classifiers on one feature table, written once: (keys, hour, label, prediction, model)."""
-    inputs = persist_stage(spark, scaled(rows, names), os.path.join(out_dir, "scaled_features"), KEYS)
+def predictions_of(spark: SparkSession, rows: DataFrame, names: list[str], out_dir: str, keys: list[str] = KEYS,
+                   kept: Sequence[str] = M.KEPT) -> DataFrame:
+    """Test-row predictions of the three classifiers on one feature table, written once: (keys, kept, prediction, model).
+
+    There is one model of each kind for each value of keys.
+    """
+    inputs = persist_stage(spark, scaled(rows, names, keys), os.path.join(out_dir, "scaled_features"), keys)
     found = {
-        "logistic_regression": M.logistic_regression(inputs, KEYS, names),
-        "naive_bayes": M.gaussian_nb(inputs, KEYS, names),
-        "random_forest": M.random_forest(rows, KEYS, names, os.path.join(out_dir, "forest")),
+        "logistic_regression": M.logistic_regression(inputs, keys, names, kept),
+        "naive_bayes": M.gaussian_nb(inputs, keys, names, kept=kept),
+        "random_forest": M.random_forest(rows, keys, names, os.path.join(out_dir, "forest"), kept),
     }
     paths = [write_table(df.withColumn("model", F.lit(name)), os.path.join(out_dir, "predictions", name)) for name, df in found.items()]
     return spark.read.parquet(*paths)
@@ -215,9 +219,9 @@ def array_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample_hourly(array_masked(array_wide(spark, data_dir)), KEYS, P.ARRAY_COLUMNS)
 
 
-def array_labelled(spark: SparkSession, data_dir: str, hours: DataFrame) -> DataFrame:
-    """Array hours with the gauge's hourly tide and hazard labels."""
-    tide = hourly_tide(read_table(spark, data_dir, "tide_levels"))
+def array_labelled(spark: SparkSession, data_dir: str, hours: DataFrame, levels: DataFrame | None = None) -> DataFrame:
+    """Array hours with the gauge's hourly tide and hazard labels; levels defaults to the stored tide levels."""
+    tide = hourly_tide(read_table(spark, data_dir, "tide_levels") if levels is None else levels)
     joined = join_tide_hourly(hours, stations_of(spark, data_dir, "array"), tide)
     return classify(joined.select(*KEYS, "hour", *ARRAY_OUT), P.ARRAY_RULES)
 

@@ -37,3 +37,14 @@ def persist_stage(spark: SparkSession, df: DataFrame, path: str, partition_by: S
     """Write df and continue from the written copy instead of recomputing it."""
     write_table(df, path, partition_by)
     return read_back(spark, path, df)
+
+
+def existing_folders(spark: SparkSession, pattern: str, holding: str = "") -> list[str]:
+    """Folders that match a pattern, in any store that the cluster reads; hidden ones are left out.
+
+    With `holding`, only those that hold a file of that name.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/{holding}" if holding else pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    paths = [str(f.getPath().getParent() if holding else f.getPath()) for f in found if holding or f.isDirectory()]
+    return [p for p in paths if not p.rsplit("/", 1)[1].startswith(("_", "."))]

@@ -27,7 +27,7 @@ from brinescope.operators.labels import classify
 from brinescope.operators.resample import hour_grid, hour_of
 from brinescope.session import configure
 from brinescope.sources.readings import clean_values, tag_profile
-from brinescope.sources.sinks import write_table
+from brinescope.sources.sinks import existing_folders, write_table
 
 RANK = ["source_file", "line_no"]
 FOLDERS = "level int, batch long, month int"
@@ -69,9 +69,8 @@ class BatchTable:
 
     def completed(self, spark: SparkSession) -> list[tuple[int, int]]:
         """The folders to read now: those of the last whole batch, with parts in place of a merged folder that is not whole."""
-        pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/level=*/batch=*/_SUCCESS")
-        found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-        whole = {tuple(int(part.split("=")[1]) for part in str(f.getPath().getParent()).split("/")[-2:]) for f in found}
+        whole = {tuple(int(part.split("=")[1]) for part in path.split("/")[-2:])
+                 for path in existing_folders(spark, f"{self.path}/level=*/batch=*", "_SUCCESS")}
 
         def parts(level: int, batch: int) -> list[tuple[int, int]]:
             if (level, batch) in whole:

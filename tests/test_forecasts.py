@@ -4,7 +4,8 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from brinescope.plans.forecasts import forecast_split, past_features
+from brinescope.operators.models import model_inputs
+from brinescope.plans.forecasts import exchange_teams, forecast_split, past_features
 
 START = datetime(2024, 1, 1)
 
@@ -26,3 +27,22 @@ def test_split_leaves_the_horizon_out(spark):
     want = [(h, "train") for h in known[:78]] + [(h, "test") for h in known[88:]]
     assert [((r.hour - START) // timedelta(hours=1), r.split) for r in got] == want
     assert all(r.safety_label == ((r.target_hour - START) // timedelta(hours=1)) % 3 for r in got)
+
+
+def test_stations_are_tested_by_models_of_others(spark):
+    """Three pier stations make two teams; a profile with one station is left out."""
+    stations = spark.createDataFrame([(s, "reef" if s == 9 else "pier") for s in (1, 3, 5, 7, 9)], "station_id long, profile string")
+    rows = spark.createDataFrame([(s, h) for s in (1, 5, 7, 9) for h in range(2)], "station_id long, hour int")
+    got = exchange_teams(rows, stations).collect()
+    train, test = ({(r.station_id, r.hour): r.team for r in got if r.split == s} for s in ("train", "test"))
+    assert len(got) == 12 and set(train) == set(test) == {(s, h) for s in (1, 5, 7) for h in range(2)}
+    assert all(train[k] != test[k] for k in train) and train[1, 0] == train[7, 0] == test[5, 0]
+
+
+def test_inputs_of_tables_with_little_history(spark):
+    few = spark.range(1).selectExpr("id station_id", "1.0d ph_lag_1h", "2.0d ph", "'x' site", "3 month")
+    assert model_inputs(few, ["station_id"]) == ["ph_lag_1h", "ph", "month"]
+    many = few.selectExpr("*", *[f"1.0d ph_rolling_mean_{k}h" for k in range(9)])
+    assert model_inputs(many, ["station_id"]) == ["ph_lag_1h", *[f"ph_rolling_mean_{k}h" for k in range(9)]]
+    wide = spark.range(1).selectExpr(*[f"{k} c{k}" for k in range(60)])
+    assert model_inputs(wide) == [f"c{k}" for k in range(50)]
