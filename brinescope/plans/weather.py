@@ -390,8 +390,12 @@ def generic_station_run(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def features_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weather-driven feature tables of reef and generic stations, stacked by column name."""
-    reef = FE.weather_features(reef_labelled(spark, data_dir)).withColumn("profile", F.lit("reef"))
+    """Weather-driven feature tables of reef and generic stations, stacked by column name.
+
+    The labelled hours are written first, as their many steps would be planned anew with each step of the features.
+    """
     merged, _ = merged_of(spark, data_dir)
-    generic = FE.weather_features(generic_labelled_of(clean_generic_of(merged)[0])).withColumn("profile", F.lit("generic"))
+    hours = {"reef": reef_labelled(spark, data_dir), "generic": generic_labelled_of(clean_generic_of(merged)[0])}
+    reef, generic = (FE.weather_features(persist_stage(spark, df, new_output_dir(spark, f"{profile}_hours"), KEYS)).withColumn("profile", F.lit(profile))
+                     for profile, df in hours.items())
     return reef.unionByName(generic, allowMissingColumns=True)
