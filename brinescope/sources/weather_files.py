@@ -28,8 +28,11 @@ TIME_NAME = "Timestamp"
 
 
 def station_file(folder: str, station: int) -> str:
-    """Where the records of a weather station lie: a CSV file or a folder of them."""
-    return f"{folder.rstrip('/')}/weather-station-{station}.csv"
+    """Where the records of a weather station lie: a CSV file or a folder of them.
+
+    A folder that ends in `name=` is a table partitioned by name, with a partition for each station.
+    """
+    return f"{folder if folder.endswith('=') else folder.rstrip('/') + '/'}weather-station-{station}.csv"
 
 
 def read_weather_files(spark: SparkSession, folder: str, stations: Sequence[int]) -> DataFrame:
