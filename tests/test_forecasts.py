@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from brinescope.operators.models import model_inputs
+from brinescope.plans import forecasts
 from brinescope.plans.forecasts import exchange_teams, forecast_split, past_features
 
 START = datetime(2024, 1, 1)
@@ -39,6 +40,21 @@ def test_stations_are_tested_by_models_of_others(spark):
     assert all(train[k] != test[k] for k in train) and train[1, 0] == train[7, 0] == test[5, 0]
 
 
+def test_both_kinds_of_models_share_their_rows(spark, monkeypatch, tmp_path):
+    rows = spark.createDataFrame([(s, START + timedelta(hours=h), START + timedelta(hours=h + 2), h % 3, 1.0) for s in (1, 2) for h in range(50)],
+                                 "station_id long, hour timestamp, target_hour timestamp, safety_label int, ph_lag_1h double")
+    made = []
+
+    def predicted(_, df, names, out_dir, keys=("station_id",), kept=("hour", "safety_label")):
+        return df.where("split = 'test'").select(*keys, *kept, F.lit(0).alias("prediction"), F.lit("zero").alias("model"))
+
+    monkeypatch.setattr(forecasts, "campaign_rows", lambda *a: made.append(a) or (rows, ["ph_lag_1h"]))
+    monkeypatch.setattr(forecasts, "stations_of", lambda *a: spark.createDataFrame([(1, "pier"), (2, "pier")], "station_id long, profile string"))
+    monkeypatch.setattr(forecasts.study, "predictions_of", predicted)
+    assert forecasts.new_station_forecast(spark, "", 2, str(tmp_path)).count() == 100 and len(made) == 1
+    assert [r.hours for r in spark.read.parquet(f"{tmp_path}/comparison").collect()] == [8, 8]
+
+
 def test_inputs_of_tables_with_little_history(spark):
     few = spark.range(1).selectExpr("id station_id", "1.0d ph_lag_1h", "2.0d ph", "'x' site", "3 month")
     assert model_inputs(few, ["station_id"]) == ["ph_lag_1h", "ph", "month"]

@@ -59,6 +59,13 @@ def test_forest_learns_from_bounded_samples(spark):
     assert found.where("prediction = safety_label").count() > 0.97 * 600
 
 
+def test_naive_bayes_judges_rows_in_blocks(hours):
+    rows = hours.na.fill(0.0).withColumn("split", F.when(F.hour("hour") < 12, "train").otherwise("test"))
+    found = models.gaussian_nb(rows, ["station_id"], P.PIER_COLUMNS)
+    assert "_block" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == rows.where("split = 'test'").count()
+
+
 def test_summaries_keep_weights_and_distances():
     rng = np.random.default_rng(3)
     x = np.concatenate([rng.normal(c, 1, (3000, 3)) for c in (0, 4, 9)])
