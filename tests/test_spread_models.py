@@ -66,6 +66,11 @@ def test_naive_bayes_judges_rows_in_blocks(hours):
     assert found.count() == rows.where("split = 'test'").count()
 
 
+def test_gap_filling_deals_series_over_many_tasks(hours):
+    filled = windows.interpolate(hours, ["ph"], ["station_id"], "hour")
+    assert "REPARTITION_BY_NUM" in filled._jdf.queryExecution().executedPlan().toString()
+
+
 def test_summaries_keep_weights_and_distances():
     rng = np.random.default_rng(3)
     x = np.concatenate([rng.normal(c, 1, (3000, 3)) for c in (0, 4, 9)])
