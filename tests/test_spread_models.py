@@ -59,6 +59,19 @@ def test_forest_learns_from_bounded_samples(spark):
     assert found.where("prediction = safety_label").count() > 0.97 * 600
 
 
+def test_short_series_are_not_copied_for_each_ten_trees(hours, monkeypatch):
+    assert training.samples(hours, ["station_id"], 10, 65_536, 4_096).count() == 800
+    rows = hours.select("station_id", "safety_label", *P.PIER_COLUMNS)
+
+    def forest() -> list:
+        grown = forests.fit_forests(rows, ["station_id"], "safety_label", P.PIER_COLUMNS, True, trees=30, depth=4)
+        return grown.orderBy("station_id", "tree").collect()
+
+    together = forest()
+    monkeypatch.setattr(forests, "TASK_ROWS", 150)
+    assert len(together) == 60 and forest() == together
+
+
 def test_naive_bayes_judges_rows_in_blocks(hours):
     rows = hours.na.fill(0.0).withColumn("split", F.when(F.hour("hour") < 12, "train").otherwise("test"))
     found = models.gaussian_nb(rows, ["station_id"], P.PIER_COLUMNS)
