@@ -48,6 +48,17 @@ def test_samples_are_bounded_and_whole_where_they_fit(hours):
     assert training.samples(hours, ["station_id"], 2, 400).count() == 1600
 
 
+def test_long_series_are_not_sent_whole_to_one_task(hours, tmp_path):
+    hours.write.parquet(str(tmp_path / "hours"))
+    rows = training.with_inputs(hours.sparkSession.read.parquet(str(tmp_path / "hours")), P.PIER_COLUMNS).select("station_id", "hour", "_x")
+    fitted = rows.groupBy("station_id").agg(F.count("*").alias("n"))
+    found = training.predict(rows, fitted, ["station_id"], ["hour"], lambda x, m: np.full(len(x), m.column("n")[0].as_py(), np.int32), len(P.PIER_COLUMNS))
+    for made in (training.samples(rows, ["station_id"], 1, 65_536), found):
+        plan = made._jdf.queryExecution().executedPlan().toString()
+        assert "BuildRight" in plan and "BuildLeft" not in plan
+    assert {(r.station_id, r.prediction) for r in found.collect()} == {(1, 400), (2, 400)}
+
+
 def test_forest_learns_from_bounded_samples(spark):
     rng = np.random.default_rng(9)
     x = rng.uniform(0, 9, (3000, 2))
