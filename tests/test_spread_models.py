@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brinescope import profiles as P
-from brinescope.operators import clusters, forests, models, training, windows
+from brinescope.operators import clusters, forests, history, models, training, windows
 from brinescope.operators import features as FE
 
 T0 = datetime(2024, 1, 1)
@@ -31,6 +31,30 @@ def test_windows_over_blocks_equal_those_over_the_series(hours, monkeypatch):
         assert np.allclose(got[column].astype(float), want[column].astype(float), rtol=1e-9, atol=1e-9, equal_nan=True), column
 
 
+def test_history_equals_window_functions(hours, monkeypatch):
+    monkeypatch.setattr(windows, "BLOCK_ROWS", 60)
+    odd = F.when(F.col("ph") > 14, float("nan")).otherwise(F.col("ph"))
+    rows = hours.select("station_id", "hour", odd.alias("ph"), F.when(F.hour("hour") > 3, 0.1).alias("salinity"), F.when(F.hour("hour") == 5, F.col("chlorophyll")).alias("nitrate"))
+    names, keys = ["ph", "salinity", "nitrate"], ["station_id"]
+    made = windows.rolling_anomaly_columns(names, keys, "hour") | windows.lag_columns(names, [1, 7], keys, "hour") | windows.diff_columns(names, [6], keys, "hour")
+    wanted = {f"{c}_{f}": (f, c, 24) for c in names for f in ("anomaly", "zscore")} | {f"{c}_lag_{n}h": ("lag", c, n) for c in names for n in (1, 7)}
+    wanted |= {f"{c}_diff_6h": ("change", c, 6) for c in names}
+    for c in names:
+        made |= windows.rolling_sum_columns(c, [5], keys, "hour", f"{c}_sum")
+        wanted[f"{c}_sum_5h"] = ("sum", c, 5)
+    for f in ("mean", "std", "min", "max"):
+        made |= windows.rolling_columns(names, [5], keys, "hour", f)
+        wanted |= {f"{c}_rolling_{f}_5h": (f, c, 5) for c in names}
+    got, want = history.with_history(rows, keys, "hour", wanted), rows.withColumns(made)
+    assert set(got.columns) == set(want.columns)
+    assert got.select(*want.columns).exceptAll(want).count() == 0 and got.count() == 800
+
+
+def test_feature_tables_run_no_window_function_over_each_frame(hours):
+    for made in (FE.pier_features(hours), FE.weather_features(hours.withColumn("rain_accumulation", F.col("ph")))):
+        assert "stddev_samp" not in made._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rolling_columns_match_pandas(hours):
     made = windows.over_blocks(hours, ["station_id"], "hour", 12, lambda part: {
         k: v for stat in ("mean", "std", "min", "max") for k, v in windows.rolling_columns(["ph"], [12], part, "hour", stat).items()})
