@@ -119,6 +119,14 @@ def test_gap_filling_deals_series_over_many_tasks(hours):
     assert "REPARTITION_BY_NUM" in filled._jdf.queryExecution().executedPlan().toString()
 
 
+def test_gaps_are_filled_once_for_both_results(hours):
+    from brinescope.plans import weather
+
+    for made in weather.clean_generic_of(hours.drop("safety_label")):
+        assert "Window" not in made._jdf.queryExecution().executedPlan().toString()
+    assert made.groupBy("station_id").count().collect()
+
+
 def test_summaries_keep_weights_and_distances():
     rng = np.random.default_rng(3)
     x = np.concatenate([rng.normal(c, 1, (3000, 3)) for c in (0, 4, 9)])
