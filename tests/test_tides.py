@@ -68,3 +68,11 @@ def test_unknown_gauge_is_an_error(spark):
     records, _ = parse_responses(responses(spark, unknown))
     with pytest.raises(CapturedException):
         tide_table_of(records, gauges(spark)).collect()
+
+
+def test_responses_are_dealt_out_before_they_are_parsed(spark):
+    """Few tasks read the stored responses, as their files are small; many must share the parsing."""
+    records, _ = parse_responses(responses(spark).coalesce(1))
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    before = plan[plan.rindex("Exchange"):]
+    assert "json" in plan and "json" not in before
