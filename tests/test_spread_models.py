@@ -107,6 +107,25 @@ def test_short_series_are_not_copied_for_each_ten_trees(hours, monkeypatch):
     assert len(together) == 60 and forest() == together
 
 
+def test_trees_that_grow_together_are_those_that_grow_alone(monkeypatch):
+    """Many trees of a short series share the work on each level; numbers are made up."""
+    rng = np.random.default_rng(6)
+    bins, y = rng.integers(0, forests.BINS, (500, 12)).astype(np.uint8), rng.integers(0, 3, 500)
+    bins[:, 0] = 9 * y + rng.integers(0, 20, 500)
+    weights = rng.integers(0, 4, (8, 500)) * np.array([0.7, 1.1, 1.9])[y]
+    levels, search = [], forests._best_splits
+    monkeypatch.setattr(forests, "_best_splits", lambda *inputs: levels.append(1) or search(*inputs))
+
+    def grow(some):
+        return forests.grow_trees(bins, y, weights[some], 3, 10, [np.random.default_rng(tree) for tree in some])
+
+    together = grow(list(range(8)))
+    assert len(levels) <= 10
+    for tree, grown in enumerate(together):
+        alone = grow([tree])[0]
+        assert len(grown["feature"]) > 50 and all(np.array_equal(grown[part], alone[part]) for part in alone)
+
+
 def test_naive_bayes_judges_rows_in_blocks(hours):
     rows = hours.na.fill(0.0).withColumn("split", F.when(F.hour("hour") < 12, "train").otherwise("test"))
     found = models.gaussian_nb(rows, ["station_id"], P.PIER_COLUMNS)
